@@ -1,7 +1,8 @@
 """One reporting day's plan: every table of the daily report, built lazily from the sources.
 
 ``DailyReport`` wires the operators together once, so queries that share a
-stage share its DataFrame; nothing is computed until an action runs.
+stage share its DataFrame. The daily series, which every model reads several
+times, is checkpointed once; everything else stays lazy until an action runs.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from maturecast.config import AUTOMATION_SEGMENTS, FITTED_SEGMENTS, ForecastConfig
 from maturecast.plans import dimensions, forecasts, performance, reports, series
+from maturecast.sources.storage import cut_lineage
 from maturecast.sources.tables import SourceTables
 
 
@@ -80,7 +82,8 @@ class DailyReport:
 
     @cached_property
     def series(self) -> DataFrame:
-        return series.segment_daily_totals(self.rows, self.cfg)
+        # Nine segments times the lookback's days: tiny, and read by every model and report below.
+        return cut_lineage(series.segment_daily_totals(self.rows, self.cfg))
 
     @cached_property
     def split_series(self) -> DataFrame:
@@ -142,4 +145,5 @@ class DailyReport:
 
     @cached_property
     def promotion_series(self) -> DataFrame:
-        return series.promotion_series(self.rows, self.cfg)
+        # One row per promotion and day, read by the fit and again by the scoring join.
+        return cut_lineage(series.promotion_series(self.rows, self.cfg))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,3 +30,15 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A folder for ``job``'s tables over ``source``, stable across reruns of the same job and source."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/maturecast/{job}/{tag}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's reliable checkpoint folder and continue from the written copy.
+
+    Used on small intermediate results that several later stages read, so
+    the fact tables behind them are scanned once and a lost executor does not
+    replay the whole plan. Without a checkpoint folder the plan is left as is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
