@@ -206,6 +206,28 @@ def promotion_days(realized_rollup: DataFrame) -> DataFrame:
     return realized_rollup.select("dt", "promotion_id").distinct()
 
 
+def settings_days(
+    budgets: DataFrame, eig: DataFrame, daily_overbid: DataFrame, start: datetime.date | None = None
+) -> DataFrame:
+    """Distinct (dt, promotion_id) that carry any daily budget, install-goal or day-7 overbid setting.
+
+    Driving :func:`daily_settings` with these keys instead of the realized
+    promotion-days gives the same rows for every realized promotion-day that
+    has a setting, and reads only the settings tables. Joined onto realized
+    rows it therefore yields the same budgets and goals without a second pass
+    over the realized fact; a realized day without any setting matches
+    nothing, where the realized-driven form gives it one row of NULL budgets
+    and a 0 goal.
+    """
+    b = _daily_budgets(budgets, start).select(F.col("_bid").alias("promotion_id"), F.col("_bds").alias("dt"))
+    e = eig.select(safe_int("promotion_id").alias("promotion_id"), F.col("ds").alias("dt"))
+    o = mean_overbid(daily_overbid).select(F.col("type_id").alias("promotion_id"), F.col("ds").alias("dt"))
+    if start is not None:
+        e = e.filter(F.col("dt") >= F.lit(start))
+        o = o.filter(F.col("dt") >= F.lit(start))
+    return b.unionByName(e).unionByName(o).filter(F.col("promotion_id").isNotNull()).distinct().select("dt", "promotion_id")
+
+
 def _daily_budgets(budgets: DataFrame, start: datetime.date | None) -> DataFrame:
     b = budgets.filter(F.col("type") == "daily")
     if start is not None:

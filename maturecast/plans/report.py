@@ -51,6 +51,14 @@ class DailyReport:
             self.cfg.lookback_start,
         )
 
+    @cached_property
+    def row_settings(self) -> DataFrame:
+        """Settings keyed by the settings tables' own days, for joining onto realized rows."""
+        budgets, eig, overbid = self.t("daily_shared_budget"), self.t("daily_eig"), self.t("daily_overbid")
+        start = self.cfg.lookback_start
+        keys = dimensions.settings_days(budgets, eig, overbid, start)
+        return dimensions.daily_settings(keys, budgets, eig, overbid, start)
+
     @cached_property
     def new_launches(self) -> DataFrame:
         return dimensions.new_launches(self.t("daily_promotion"), self.cfg)
@@ -72,11 +80,11 @@ class DailyReport:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return performance.performance_rows(self.realized, self.early, self.settings, self.dimension)
+        return performance.performance_rows(self.realized, self.early, self.row_settings, self.dimension)
 
     @cached_property
     def table(self) -> DataFrame:
-        return performance.performance_table(self.realized, self.early, self.settings, self.dimension)
+        return performance.performance_table(self.realized, self.early, self.row_settings, self.dimension)
 
     # Daily series and models.
 
