@@ -86,3 +86,16 @@ def test_strategy_segments_add_up_to_non_volume_total(spark, sf0001):
     ).agg(F.sum("realized_spend")).first()[0]
     assert b == pytest.approx(non_volume_with_flag)
     assert a >= b - 1e-6
+
+
+def test_each_fact_table_is_read_once_per_performance_table(spark, sf0001):
+    df = jobs.performance_table(spark, sf0001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert plan.count("daily_uber_aggr.parquet") == 1
+    assert plan.count("dsp_hourly_impression_enhanced_v2.parquet") == 1
+
+
+def test_report_tables_do_not_rescan_the_facts(spark, sf0001):
+    plan = _plan(jobs.comparison_series(spark, sf0001))
+    assert "daily_uber_aggr" not in plan and "dsp_hourly_impression_enhanced_v2" not in plan
