@@ -300,6 +300,16 @@ def trailing_range_series(spark: SparkSession, source_dir: str, as_of: As_of = N
     return reports.trailing_range_series(_report(spark, source_dir, as_of).comparison)
 
 
+def segment_margin_series(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
+    """Early, expected and realized margin per segment and day, from each segment's own models."""
+    return _report(spark, source_dir, as_of).segment_margins
+
+
+def promotion_maturity_curve(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
+    """Per promotion and day: realized over early spend and IAP by the day's age, to find late-maturing promotions."""
+    return _report(spark, source_dir, as_of).maturity_curve
+
+
 def maturity_ratios(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """Realized over early value of each overall measure per day."""
     return reports.maturity_ratios(_report(spark, source_dir, as_of).split_series)

@@ -414,6 +414,24 @@ pairs AS (
 SELECT metric, dt, early, realized, CASE WHEN early = 0 THEN NULL ELSE realized / early END AS ratio FROM pairs
 """
 
+PROMOTION_MATURITY_CURVE_SQL = f"""
+WITH {_BASE},
+per AS (
+  SELECT realized_promotion_id AS promotion_id, dt,
+    COALESCE(SUM(d1_spend_22h), 0.0) AS early_spend,
+    COALESCE(SUM(realized_spend), 0.0) AS realized_spend,
+    COALESCE(SUM(d1_iap_22h), 0.0) AS early_iap,
+    COALESCE(SUM(realized_d7_iap), 0.0) AS realized_d7_iap
+  FROM joined
+  WHERE realized_promotion_id IS NOT NULL AND dt NOT IN {EXCLUDED_DAYS}
+  GROUP BY 1, 2
+)
+SELECT promotion_id, dt, CAST(date_diff('day', dt, {AS_OF}) AS INTEGER) AS age,
+  early_spend, realized_spend, CASE WHEN early_spend = 0 THEN NULL ELSE realized_spend / early_spend END AS spend_ratio,
+  early_iap, realized_d7_iap, CASE WHEN early_iap = 0 THEN NULL ELSE realized_d7_iap / early_iap END AS iap_ratio
+FROM per
+"""
+
 WEEKDAY_PROFILE_SQL = f"""
 WITH {_SERIES}
 SELECT strftime(dt, '%A') AS weekday, COUNT(*) AS days, AVG(realized_spend) AS avg_spend, AVG(realized_net) AS avg_net

@@ -11,11 +11,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from maturecast.config import AUTOMATION_SEGMENTS, FITTED_SEGMENTS, ForecastConfig
+from maturecast.config import AUTOMATION_SEGMENTS, FITTED_SEGMENTS, METRIC_PAIRS, ForecastConfig
 from maturecast.plans import dimensions, forecasts, performance, reports, series
 from maturecast.sources.storage import cut_lineage
 from maturecast.sources.tables import SourceTables
 
+SPEND_PAIR = [p for p in METRIC_PAIRS if p[0] == "spend"]
+
 
 class DailyReport:
     """All stages of the daily report for ``cfg.as_of`` over ``sources``."""
@@ -105,6 +107,11 @@ class DailyReport:
     def automation_forecasts(self) -> DataFrame:
         return forecasts.segment_forecasts(self.split_series, AUTOMATION_SEGMENTS)
 
+    @cached_property
+    def segment_spend(self) -> DataFrame:
+        """The one-variable spend model for every one of the nine segments."""
+        return forecasts.one_variable_forecasts(self.split_series, ["segment"], SPEND_PAIR)
+
     @cached_property
     def net_multi(self) -> DataFrame:
         return forecasts.net_multivariate(self.split_series)
@@ -151,6 +158,14 @@ class DailyReport:
     def iap_maturity(self) -> DataFrame:
         return reports.iap_maturity_series(self.overall)
 
+    @cached_property
+    def segment_margins(self) -> DataFrame:
+        return reports.segment_margin_series(self.split_series, self.segment_spend, self.net_multi)
+
+    @cached_property
+    def maturity_curve(self) -> DataFrame:
+        return reports.promotion_maturity_curve(self.promotion_series, self.cfg.as_of)
+
     @cached_property
     def promotion_series(self) -> DataFrame:
         # One row per promotion and day, read by the fit and again by the scoring join.

@@ -128,6 +128,45 @@ def maturity_ratios(split_series: DataFrame) -> DataFrame:
     return long.select("metric", "dt", "early", "realized", ratio("realized", "early").alias("ratio"))
 
 
+def segment_margin_series(split_series: DataFrame, spend_forecasts: DataFrame, net_multi: DataFrame) -> DataFrame:
+    """Early, expected and realized margin per segment and day, in long form.
+
+    Like :func:`margin_series` for every segment: expected net comes from
+    the segment's own seven-feature model and expected spend from its own
+    one-variable spend model. All inputs are one row per segment and day.
+    """
+    spend = spend_forecasts.filter(F.col("metric") == "spend").select("segment", "dt", F.col("expected").alias("expected_spend"))
+    net = net_multi.select("segment", "dt", "expected_net_multi")
+    frame = split_series.join(spend, ["segment", "dt"], "left").join(net, ["segment", "dt"], "left")
+    entries = [
+        ("early", margin("d1_net_22h", "realized_spend")),
+        ("expected", margin("expected_net_multi", "expected_spend")),
+        ("realized", margin("realized_net", "realized_spend")),
+    ]
+    structs = [F.struct(F.lit(name).alias("series"), value.alias("margin")) for name, value in entries]
+    return frame.select("segment", "dt", F.inline(F.array(*structs))).select("segment", "series", "dt", "margin")
+
+
+def promotion_maturity_curve(promotion_series: DataFrame, as_of) -> DataFrame:
+    """Per promotion and day, realized over hour-22 spend and day-7 over early IAP, by the day's age at as_of.
+
+    A promotion whose ratios stay high at greater ages keeps collecting
+    long after its day closed, so its early readings understate it. One row
+    per promotion-day; ratios are NULL where the early reading is 0.
+    """
+    return promotion_series.select(
+        "promotion_id",
+        "dt",
+        F.datediff(F.lit(as_of), F.col("dt")).cast("int").alias("age"),
+        F.col("d1_spend_22h").cast("double").alias("early_spend"),
+        F.col("realized_spend").cast("double").alias("realized_spend"),
+        ratio("realized_spend", "d1_spend_22h").alias("spend_ratio"),
+        F.col("d1_iap_22h").cast("double").alias("early_iap"),
+        F.col("realized_d7_iap").cast("double").alias("realized_d7_iap"),
+        ratio("realized_d7_iap", "d1_iap_22h").alias("iap_ratio"),
+    )
+
+
 def weekday_profile(split_series: DataFrame) -> DataFrame:
     """Average overall realized spend and net by weekday over mature (train and validation) days."""
     mature = split_series.filter((F.col("segment") == "overall") & F.col("split").isin("train", "validation"))

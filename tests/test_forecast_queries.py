@@ -231,3 +231,44 @@ def test_cpi_quantiles_rank_tolerance(spark, odd_dir):
             lo = np.searchsorted(values, got.loc[dt, col], side="left")
             hi = np.searchsorted(values, got.loc[dt, col], side="right")
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def _linear_predict(group: pd.DataFrame, x_col: str, y_col: str) -> np.ndarray | None:
+    train = group[group["split"] == "train"]
+    if train.empty:
+        return None
+    x, y = train[x_col].to_numpy(float), train[y_col].to_numpy(float)
+    if len(train) < 2 or np.all(x == x[0]):
+        a, b = y.mean(), 0.0
+    else:
+        b, a = np.polyfit(x, y, 1)
+    return a + b * group[x_col].to_numpy(float)
+
+
+def _ratio(num, den):
+    return np.where(pd.isna(den) | (den == 0), np.nan, num / np.where(den == 0, 1.0, den))
+
+
+def test_segment_margin_series(spark, odd_dir, split_series):
+    got = jobs.segment_margin_series(spark, odd_dir).toPandas()
+    assert list(got.columns) == ["segment", "series", "dt", "margin"]
+    assert len(got) == 3 * len(split_series)
+    by_key = got.set_index(["segment", "series", "dt"])["margin"]
+    for segment, group in split_series.groupby("segment"):
+        group = group.sort_values("dt").reset_index(drop=True)
+        spend = group["realized_spend"].to_numpy(float)
+        want = {
+            "early": _ratio(group["d1_net_22h"].to_numpy(float), spend),
+            "realized": _ratio(group["realized_net"].to_numpy(float), spend),
+        }
+        net = _lstsq_predict(group, "realized_net")
+        expected_spend = _linear_predict(group, "d1_spend_22h", "realized_spend")
+        if net is None or expected_spend is None:
+            want["expected"] = np.full(len(group), np.nan)
+        else:
+            want["expected"] = _ratio(net, expected_spend)
+        for series, values in want.items():
+            g = np.array([by_key[(segment, series, dt)] for dt in group["dt"]], dtype=float)
+            assert np.array_equal(np.isnan(g), np.isnan(values)), (segment, series)
+            ok = ~np.isnan(values)
+            np.testing.assert_allclose(g[ok], values[ok], rtol=1e-6, atol=1e-9)
