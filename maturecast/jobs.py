@@ -516,3 +516,25 @@ def backfill_forecasts(
         ForecastConfig(as_of=last),
     )
 
+
+
+def forecast_drift(
+    spark: SparkSession, source_dir: str, first_as_of: As_of = None, last_as_of: As_of = None, days: int = 14
+) -> DataFrame:
+    """Per reporting day, how the previous day's forecasts of its test days moved after one more day of data.
+
+    By default the range is the ``days`` reporting days ending at the newest
+    activity day; the backfill also runs the day before the range.
+    """
+    sources = SourceTables(spark, source_dir)
+    last = resolve_as_of(sources, last_as_of)
+    first = resolve_as_of(sources, first_as_of) if first_as_of is not None else last - datetime.timedelta(days=days - 1)
+    backfill = runs.backfill_forecast_summary(
+        sources.table("daily_uber_aggr"),
+        sources.table("dsp_hourly_impression_enhanced_v2"),
+        sources.table("daily_shared_budget"),
+        first - datetime.timedelta(days=1),
+        last,
+        ForecastConfig(as_of=last),
+    )
+    return runs.forecast_drift(backfill)
