@@ -10,6 +10,8 @@ dimension by promotion id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,9 +75,13 @@ def early_filtered(snapshots: DataFrame, cfg: ForecastConfig) -> DataFrame:
     return exclude_values(rows, "model_strategy", cfg.excluded_strategies)
 
 
-def early_aggregate(rows: DataFrame) -> DataFrame:
-    """Sum the seven snapshot measures per the thirteen early keys (paid as stored)."""
-    return rows.groupBy(*EARLY_KEYS).agg(
+def early_aggregate(rows: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Sum the seven snapshot measures per the thirteen early keys (paid as stored).
+
+    ``extra_keys`` are further grouping columns that depend on the keys
+    (such as the day as a timestamp for a streaming watermark).
+    """
+    return rows.groupBy(*extra_keys, *EARLY_KEYS).agg(
         F.sum("impressions").alias("impressions"),
         F.sum("installs").alias("installs"),
         F.sum("money_paid").alias("money_paid"),

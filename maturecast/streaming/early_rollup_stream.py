@@ -8,6 +8,11 @@ aggregation on the thirteen early keys in update mode. Each micro-batch
 writes the groups it changed to ``<target>/updates/batch_id=<n>``,
 overwriting that folder, so a batch replayed after a failure leaves the
 same files. The current rollup is the newest version of every group.
+
+State is bounded by a watermark one lookback behind the newest activity
+day seen: a group whose day falls out of that window is dropped from
+state, and a late row for such a day is ignored. Those days lie before the
+lookback of any report on the newest day, so no such report changes.
 """
 
 from __future__ import annotations
@@ -19,6 +24,9 @@ from maturecast.config import ForecastConfig
 from maturecast.plans.performance import EARLY_KEYS, early_aggregate, early_filtered
 from maturecast.sources.schemas import schema_of
 
+# The activity day as a timestamp, the event time of the state watermark.
+DAY_TIME = "_day_time"
+
 MEASURES = ("impressions", "installs", "money_paid", "money_collected", "net", "d1_iap", "d1_spend_capacity")
 
 
@@ -38,10 +46,11 @@ def run_early_rollup_stream(
     reader = spark.readStream.schema(schema_of("dsp_hourly_impression_enhanced_v2"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rollup = early_aggregate(early_filtered(reader.parquet(source), cfg))
+    rows = early_filtered(reader.parquet(source), cfg).withColumn(DAY_TIME, F.col("dt").cast("timestamp"))
+    rollup = early_aggregate(rows.withWatermark(DAY_TIME, f"{cfg.lookback} days"), [DAY_TIME])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/updates/batch_id={batch_id}")
+        batch.drop(DAY_TIME).write.mode("overwrite").parquet(f"{target}/updates/batch_id={batch_id}")
 
     query = (
         rollup.writeStream.outputMode("update")
