@@ -9,6 +9,11 @@ writes the groups it changed to ``<target>/updates/batch_id=<n>``,
 overwriting that folder, so a batch replayed after a failure leaves the
 same files. The current rollup is the newest version of every group.
 
+After each run the current rollup is written once more as a snapshot,
+``<target>/snapshots/through=<n>`` for the newest batch n it includes, so a
+reader combines the newest snapshot with the batches after it instead of
+every batch ever written. Earlier folders are left in place.
+
 State is bounded by a watermark one lookback behind the newest activity
 day seen: a group whose day falls out of that window is dropped from
 state, and a late row for such a day is ignored. Those days lie before the
@@ -17,6 +22,7 @@ lookback of any report on the newest day, so no such report changes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +66,51 @@ def run_early_rollup_stream(
         .start()
     )
     query.awaitTermination()
+    compact_early_rollup(spark, target)
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _versions(spark: SparkSession, target: str) -> tuple[DataFrame | None, int | None]:
+    """Every group version a reader needs, with the batch that wrote it, and the newest snapshot's batch."""
+    updates = _read_or_none(spark, f"{target}/updates")
+    snapshots = _read_or_none(spark, f"{target}/snapshots")
+    through = snapshots.agg(F.max("through")).first()[0] if snapshots is not None else None
+    cols = [*EARLY_KEYS, *MEASURES]
+    parts = []
+    if through is not None:
+        parts.append(snapshots.filter(F.col("through") == through).select(*cols, F.col("through").alias("batch_id")))
+    if updates is not None:
+        later = updates if through is None else updates.filter(F.col("batch_id") > through)
+        parts.append(later.select(*cols, "batch_id"))
+    if not parts:
+        return None, through
+    versions = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return versions, through
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    latest = versions.groupBy(*EARLY_KEYS).agg(
+        F.max_by(F.struct(*MEASURES), "batch_id").alias("_v"), F.max("batch_id").alias("batch_id")
+    )
+    return latest.select(*EARLY_KEYS, *[F.col(f"_v.{m}").alias(m) for m in MEASURES], "batch_id")
+
+
+def compact_early_rollup(spark: SparkSession, target: str) -> None:
+    """Write the current rollup as the snapshot of the newest batch, unless that snapshot exists."""
+    versions, through = _versions(spark, target)
+    if versions is None:
+        return
+    current = _latest(versions)
+    newest = current.agg(F.max("batch_id")).first()[0]
+    if newest is None or (through is not None and newest <= through):
+        return
+    current.drop("batch_id").write.mode("overwrite").parquet(f"{target}/snapshots/through={newest}")
 
 
 def read_early_rollup(spark: SparkSession, target: str) -> DataFrame:
@@ -67,6 +118,7 @@ def read_early_rollup(spark: SparkSession, target: str) -> DataFrame:
 
     NULL keys group together, as in the batch rollup.
     """
-    updates = spark.read.parquet(f"{target}/updates")
-    latest = updates.groupBy(*EARLY_KEYS).agg(F.max_by(F.struct(*MEASURES), "batch_id").alias("_v"))
-    return latest.select(*EARLY_KEYS, *[F.col(f"_v.{m}").alias(m) for m in MEASURES])
+    versions, _ = _versions(spark, target)
+    if versions is None:
+        raise FileNotFoundError(f"no early rollup under {target}")
+    return _latest(versions).drop("batch_id")
