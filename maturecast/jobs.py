@@ -423,6 +423,12 @@ def roas_goal_attainment(spark: SparkSession, source_dir: str, as_of: As_of = No
     return dashboards.roas_goal_attainment(r.realized, budgets)
 
 
+def margin_target_attainment(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
+    """Realized margin of each promotion-day against its same-day margin target."""
+    r = _report(spark, source_dir, as_of)
+    return dashboards.margin_target_attainment(r.realized, r.t("daily_promotion"), r.cfg.lookback_start)
+
+
 def new_launch_daily_performance(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """Daily realized spend, net and day-7 IAP of new launches against all other promotions."""
     r = _report(spark, source_dir, as_of)

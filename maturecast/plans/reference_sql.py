@@ -605,6 +605,25 @@ FROM pd p LEFT JOIN budget b ON p.dt = b.dt AND p.promotion_id = b.promotion_id
 """
 )
 
+MARGIN_TARGET_ATTAINMENT_SQL = f"""
+WITH {_REALIZED},
+pd AS (
+  SELECT dt, promotion_id, SUM(money_collected) AS spend, SUM(net) AS net
+  FROM realized WHERE promotion_id IS NOT NULL GROUP BY 1, 2
+),
+targets AS (
+  SELECT DISTINCT id, ds, margin_target FROM daily_promotion WHERE ds >= {AS_OF} - 80
+),
+scored AS (
+  SELECT p.dt, p.promotion_id, p.spend, p.net,
+    CASE WHEN p.spend = 0 THEN NULL ELSE p.net / p.spend END AS margin, t.margin_target
+  FROM pd p LEFT JOIN targets t ON p.promotion_id = t.id AND p.dt = t.ds
+)
+SELECT dt, promotion_id, spend, net, margin, margin_target, margin - margin_target AS margin_gap,
+  margin >= margin_target AS attained
+FROM scored
+"""
+
 NEW_LAUNCH_DAILY_PERFORMANCE_SQL = f"""
 WITH {_REALIZED}, {_RECENT}, {_LAUNCHES}
 SELECT CASE WHEN promotion_id IN (SELECT promotion_id FROM launches) THEN 1 ELSE 0 END AS new_launch, dt,
