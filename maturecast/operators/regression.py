@@ -247,38 +247,65 @@ def _standardise(x: np.ndarray):
     return mean, scale
 
 
-def lasso_cv(x: np.ndarray, y: np.ndarray, folds: int = 6, n_alphas: int = 60) -> dict:
-    """Lasso with intercept whose penalty is chosen by contiguous k-fold cross-validation.
-
-    Folds are consecutive blocks of rows (rows are in time order), so each
-    fold validates on a stretch of days unseen in its training. Returns the
-    chosen penalty, its mean validation error, intercept and coefficients in
-    the original feature scale.
-    """
-    n, k = x.shape
+def _penalty_grid(x: np.ndarray, y: np.ndarray, n_alphas: int) -> np.ndarray:
+    """Penalties from the smallest that zeroes every coefficient down to 1e-4 of it, on a log scale."""
+    n = x.shape[0]
     mean, scale = _standardise(x)
     xs = (x - mean) / scale
     yc = y - y.mean()
     alpha_max = np.max(np.abs(xs.T @ yc)) / n if n else 0.0
     if alpha_max <= 0:
-        alphas = np.array([0.0])
-    else:
-        alphas = alpha_max * np.logspace(0, -4, n_alphas)
-    bounds = np.linspace(0, n, min(folds, n) + 1).astype(int) if n else np.array([0])
+        return np.array([0.0])
+    return alpha_max * np.logspace(0, -4, n_alphas)
+
+
+def _fold_bounds(n: int, folds: int) -> np.ndarray:
+    return np.linspace(0, n, min(folds, n) + 1).astype(int) if n else np.array([0])
+
+
+def lasso_fold_errors(x: np.ndarray, y: np.ndarray, fold: int, folds: int = 6, n_alphas: int = 60) -> np.ndarray | None:
+    """Mean squared validation error per penalty of one contiguous fold.
+
+    Rows are in time order; the fold holds out one consecutive block and
+    fits on the rest. None when the fold is empty or leaves fewer than two
+    training rows.
+    """
+    n = x.shape[0]
+    bounds = _fold_bounds(n, folds)
+    if fold >= len(bounds) - 1:
+        return None
+    lo, hi = bounds[fold], bounds[fold + 1]
+    if hi <= lo or n - (hi - lo) < 2:
+        return None
+    alphas = _penalty_grid(x, y, n_alphas)
+    mask = np.ones(n, dtype=bool)
+    mask[lo:hi] = False
+    xt, yt = x[mask], y[mask]
+    m_t, s_t = _standardise(xt)
+    path = _lasso_path((xt - m_t) / s_t, yt - yt.mean(), alphas)
+    xv = (x[~mask] - m_t) / s_t
+    pred = yt.mean() + xv @ path.T
+    return ((pred - y[~mask][:, None]) ** 2).mean(axis=0)
+
+
+def lasso_select(x: np.ndarray, y: np.ndarray, fold_errors: Sequence[np.ndarray | None], n_alphas: int = 60) -> dict:
+    """Pick the penalty with the least summed fold error and fit it on all rows.
+
+    ``fold_errors`` are :func:`lasso_fold_errors` results in fold order.
+    Returns the chosen penalty, its mean validation error, intercept and
+    coefficients in the original feature scale.
+    """
+    n = x.shape[0]
+    mean, scale = _standardise(x)
+    xs = (x - mean) / scale
+    yc = y - y.mean()
+    alphas = _penalty_grid(x, y, n_alphas)
     errors = np.zeros(len(alphas))
     used = 0
-    for f in range(len(bounds) - 1):
-        lo, hi = bounds[f], bounds[f + 1]
-        if hi <= lo or n - (hi - lo) < 2:
+    for e in fold_errors:
+        if e is None:
             continue
-        mask = np.ones(n, dtype=bool)
-        mask[lo:hi] = False
-        xt, yt = x[mask], y[mask]
-        m_t, s_t = _standardise(xt)
-        path = _lasso_path((xt - m_t) / s_t, yt - yt.mean(), alphas)
-        xv = (x[~mask] - m_t) / s_t
-        pred = yt.mean() + xv @ path.T
-        errors += ((pred - y[~mask][:, None]) ** 2).mean(axis=0)
+        errors += e
         used += 1
     best = int(np.argmin(errors)) if used else len(alphas) - 1
     w_std = _lasso_path(xs, yc, alphas[: best + 1])[-1]
@@ -293,15 +320,35 @@ def lasso_cv(x: np.ndarray, y: np.ndarray, folds: int = 6, n_alphas: int = 60) -
     }
 
 
+def lasso_cv(x: np.ndarray, y: np.ndarray, folds: int = 6, n_alphas: int = 60) -> dict:
+    """Lasso with intercept whose penalty is chosen by contiguous k-fold cross-validation.
+
+    Folds are consecutive blocks of rows (rows are in time order), so each
+    fold validates on a stretch of days unseen in its training.
+    """
+    errors = [lasso_fold_errors(x, y, f, folds, n_alphas) for f in range(len(_fold_bounds(x.shape[0], folds)) - 1)]
+    return lasso_select(x, y, errors, n_alphas)
+
+
 def fit_lasso_cv(
     train: DataFrame, by: Sequence[str], features: Sequence[str], target: str, folds: int = 6, order: str = "dt"
 ) -> DataFrame:
-    """Cross-validated lasso per group (rows in ``order`` define contiguous folds)."""
+    """Cross-validated lasso per group (rows in ``order`` define contiguous folds).
+
+    Each (group, fold) pair is its own task, so the folds of a group run in
+    parallel; a second grouped step sums their errors in fold order, picks
+    the penalty and fits it on the whole group. Every row is copied once per
+    fold, and a group is one row per day of its series.
+    """
     by = list(by)
     features = list(features)
     data = train.select(*by, order, *[F.col(f).cast("double").alias(f) for f in features], F.col(target).cast("double").alias(target))
+    by_fields = [data.schema[c] for c in by]
+    fold_schema = StructType(
+        by_fields + [StructField("_fold", IntegerType()), StructField("_errors", ArrayType(DoubleType()))]
+    )
     schema = StructType(
-        [data.schema[c] for c in by]
+        by_fields
         + [
             StructField("alpha", DoubleType()),
             StructField("cv_mse", DoubleType()),
@@ -311,14 +358,35 @@ def fit_lasso_cv(
         ]
     )
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+    def arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         pdf = pdf.sort_values(order, kind="mergesort")
-        fit = lasso_cv(pdf[features].to_numpy(dtype=float), pdf[target].to_numpy(dtype=float), folds)
+        return pdf[features].to_numpy(dtype=float), pdf[target].to_numpy(dtype=float)
+
+    def fold_errors(pdf: pd.DataFrame) -> pd.DataFrame:
+        fold = int(pdf["_fold"].iloc[0])
+        e = lasso_fold_errors(*arrays(pdf), fold, folds)
+        if e is None:
+            return pd.DataFrame(columns=[f.name for f in fold_schema.fields])
         row = {c: pdf[c].iloc[0] for c in by}
+        row.update({"_fold": fold, "_errors": [float(v) for v in e]})
+        return pd.DataFrame([row], columns=[f.name for f in fold_schema.fields])
+
+    def select(rows: pd.DataFrame, errs: pd.DataFrame) -> pd.DataFrame:
+        ordered = errs.sort_values("_fold")["_errors"] if len(errs) else []
+        fit = lasso_select(*arrays(rows), [np.asarray(e, dtype=float) for e in ordered])
+        row = {c: rows[c].iloc[0] for c in by}
         row.update(fit)
         return pd.DataFrame([row], columns=[f.name for f in schema.fields])
 
-    return data.groupBy(*by).applyInPandas(solve, schema=schema)
+    # Range-partitioning on (group, fold) with an explicit count gives each
+    # fold task its own partition where there are enough, keeps adaptive
+    # execution from merging the tiny partitions back into one task, and
+    # already clusters the rows as the grouping needs, so it adds no shuffle.
+    tasks = data.select("*", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("_fold"))
+    parts = max(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), folds)
+    tasks = tasks.repartitionByRange(parts, *by, "_fold")
+    errors = tasks.groupBy(*by, "_fold").applyInPandas(fold_errors, schema=fold_schema)
+    return data.groupBy(*by).cogroup(errors.groupBy(*by)).applyInPandas(select, schema=schema)
 
 
 # The per-group solvers travel with each task by value, so executors need

@@ -171,6 +171,26 @@ def test_lasso_on_spark_groups_matches_local_solve(spark):
     assert got["alpha"] == pytest.approx(local["alpha"])
 
 
+
+def test_lasso_groups_with_few_rows_match_local_solve(spark):
+    rng = np.random.default_rng(10)
+    groups = {}
+    for name, n in (("long", 40), ("short", 4), ("single", 1), ("two", 2)):
+        x = rng.normal(size=(n, 3))
+        groups[name] = (x, 0.5 + x @ np.array([1.5, 0.0, -0.5]) + rng.normal(size=n) * 0.1)
+    df, feats = _series(spark, groups)
+    got = {r["g"]: r for r in R.fit_lasso_cv(df, ["g"], feats, "y").collect()}
+    assert set(got) == set(groups)
+    for name, (x, y) in groups.items():
+        local = R.lasso_cv(x, y)
+        np.testing.assert_allclose(got[name]["coefficients"], local["coefficients"], rtol=1e-10, atol=1e-12)
+        assert got[name]["alpha"] == pytest.approx(local["alpha"])
+        assert got[name]["intercept"] == pytest.approx(local["intercept"])
+        if np.isnan(local["cv_mse"]):
+            assert got[name]["cv_mse"] is None or np.isnan(got[name]["cv_mse"])
+        else:
+            assert got[name]["cv_mse"] == pytest.approx(local["cv_mse"])
+
 def test_maturity_split_by_age(spark):
     days = [DAY0 + datetime.timedelta(days=i) for i in range(60)]
     df = spark.createDataFrame([("a", d) for d in days] + [("b", days[0])], ["g", "dt"])
