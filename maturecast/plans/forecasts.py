@@ -153,3 +153,23 @@ def iap_sparse_cv(split_series: DataFrame, by: Sequence[str] = ("segment",), fol
         F.col("nonzero").alias("nonzero_features"),
         "cv_mse",
     )
+
+
+def spend_alerts(forecasts: DataFrame, by: Sequence[str] = ("promotion_id",), threshold: float = 3.0) -> DataFrame:
+    """Days whose realized spend strays from the group's one-variable forecast by more than ``threshold`` RMSEs.
+
+    ``forecasts`` holds by..., dt, split, realized_spend and expected_spend.
+    The RMSE is the group's error on its train days; every day of the group
+    is scored against it. ``alert`` is NULL where the group has no train
+    error or no forecast, and an error of 0 flags any nonzero residual.
+    """
+    train = forecasts.filter((F.col("split") == "train") & F.col("expected_spend").isNotNull())
+    rmse = forecast_rmse(train, by, "realized_spend", "expected_spend").select(*by, F.col("rmse").alias("train_rmse"))
+    scored = forecasts.join(rmse, list(by), "left")
+    residual = F.col("realized_spend") - F.col("expected_spend")
+    z = F.try_divide(residual, F.col("train_rmse"))
+    alert = F.when(residual.isNotNull() & F.col("train_rmse").isNotNull(), F.abs(residual) > threshold * F.col("train_rmse"))
+    return scored.select(
+        *by, "dt", "split", "realized_spend", "expected_spend", residual.alias("residual"), "train_rmse",
+        z.alias("z_score"), alert.alias("alert"),
+    )

@@ -272,3 +272,35 @@ def test_segment_margin_series(spark, odd_dir, split_series):
             assert np.array_equal(np.isnan(g), np.isnan(values)), (segment, series)
             ok = ~np.isnan(values)
             np.testing.assert_allclose(g[ok], values[ok], rtol=1e-6, atol=1e-9)
+
+
+def test_promotion_spend_alerts_against_train_error(spark, odd_dir):
+    forecasts = jobs.promotion_spend_forecasts(spark, odd_dir).toPandas()
+    got = jobs.promotion_spend_alerts(spark, odd_dir).toPandas()
+    assert list(got.columns) == [
+        "promotion_id", "dt", "split", "realized_spend", "expected_spend", "residual", "train_rmse", "z_score", "alert",
+    ]
+    assert len(got) == len(forecasts)
+    train = forecasts[(forecasts["split"] == "train") & forecasts["expected_spend"].notna()]
+    rmse = train.groupby("promotion_id").apply(
+        lambda g: float(np.sqrt(((g["realized_spend"] - g["expected_spend"]) ** 2).mean())), include_groups=False
+    )
+    got = got.set_index(["promotion_id", "dt"])
+    checked = 0
+    for r in forecasts.itertuples(index=False):
+        row = got.loc[(r.promotion_id, r.dt)]
+        want_rmse = rmse.get(r.promotion_id)
+        if want_rmse is None:
+            assert pd.isna(row["train_rmse"]) and pd.isna(row["alert"])
+            continue
+        assert row["train_rmse"] == pytest.approx(want_rmse, rel=1e-9, abs=1e-9)
+        if pd.isna(r.expected_spend):
+            assert pd.isna(row["alert"])
+            continue
+        residual = r.realized_spend - r.expected_spend
+        assert row["residual"] == pytest.approx(residual, rel=1e-9, abs=1e-6)
+        # Only rows clear of the threshold by more than rounding can be compared exactly.
+        if abs(abs(residual) - 3 * want_rmse) > 1e-6 * max(1.0, abs(residual)):
+            assert bool(row["alert"]) == (abs(residual) > 3 * want_rmse)
+            checked += 1
+    assert checked > 0
