@@ -160,11 +160,14 @@ def spend_alerts(forecasts: DataFrame, by: Sequence[str] = ("promotion_id",), th
 
     ``forecasts`` holds by..., dt, split, realized_spend and expected_spend.
     The RMSE is the group's error on its train days; every day of the group
-    is scored against it. ``alert`` is NULL where the group has no train
-    error or no forecast, and an error of 0 flags any nonzero residual.
+    is scored against it. A line through two points fits them exactly, so
+    the RMSE needs at least three train days; ``alert`` is NULL where the
+    group has no such error or no forecast.
     """
     train = forecasts.filter((F.col("split") == "train") & F.col("expected_spend").isNotNull())
-    rmse = forecast_rmse(train, by, "realized_spend", "expected_spend").select(*by, F.col("rmse").alias("train_rmse"))
+    rmse = forecast_rmse(train, by, "realized_spend", "expected_spend").select(
+        *by, F.when(F.col("days") >= 3, F.col("rmse")).alias("train_rmse")
+    )
     scored = forecasts.join(rmse, list(by), "left")
     residual = F.col("realized_spend") - F.col("expected_spend")
     z = F.try_divide(residual, F.col("train_rmse"))

@@ -283,14 +283,15 @@ def test_promotion_spend_alerts_against_train_error(spark, odd_dir):
     assert len(got) == len(forecasts)
     train = forecasts[(forecasts["split"] == "train") & forecasts["expected_spend"].notna()]
     rmse = train.groupby("promotion_id").apply(
-        lambda g: float(np.sqrt(((g["realized_spend"] - g["expected_spend"]) ** 2).mean())), include_groups=False
+        lambda g: float(np.sqrt(((g["realized_spend"] - g["expected_spend"]) ** 2).mean())) if len(g) >= 3 else None,
+        include_groups=False,
     )
     got = got.set_index(["promotion_id", "dt"])
     checked = 0
     for r in forecasts.itertuples(index=False):
         row = got.loc[(r.promotion_id, r.dt)]
         want_rmse = rmse.get(r.promotion_id)
-        if want_rmse is None:
+        if want_rmse is None or pd.isna(want_rmse):
             assert pd.isna(row["train_rmse"]) and pd.isna(row["alert"])
             continue
         assert row["train_rmse"] == pytest.approx(want_rmse, rel=1e-9, abs=1e-9)
