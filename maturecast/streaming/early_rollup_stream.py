@@ -12,7 +12,8 @@ same files. The current rollup is the newest version of every group.
 After each run the current rollup is written once more as a snapshot,
 ``<target>/snapshots/through=<n>`` for the newest batch n it includes, so a
 reader combines the newest snapshot with the batches after it instead of
-every batch ever written. Earlier folders are left in place.
+every batch ever written. Readers skip a snapshot whose write never
+committed (no success marker). Earlier folders are left in place.
 
 State is bounded by a watermark one lookback behind the newest activity
 day seen: a group whose day falls out of that window is dropped from
@@ -76,11 +77,30 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` committed: Spark leaves its success marker only after the job commits."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def _newest_snapshot(spark: SparkSession, target: str, snapshots: DataFrame | None) -> int | None:
+    """The newest snapshot whose write committed; one is written per run, so the list is short."""
+    if snapshots is None:
+        return None
+    for row in snapshots.select("through").distinct().orderBy(F.col("through").desc()).collect():
+        if _complete(spark, f"{target}/snapshots/through={row['through']}"):
+            return row["through"]
+    return None
+
+
 def _versions(spark: SparkSession, target: str) -> tuple[DataFrame | None, int | None]:
     """Every group version a reader needs, with the batch that wrote it, and the newest snapshot's batch."""
     updates = _read_or_none(spark, f"{target}/updates")
     snapshots = _read_or_none(spark, f"{target}/snapshots")
-    through = snapshots.agg(F.max("through")).first()[0] if snapshots is not None else None
+    through = _newest_snapshot(spark, target, snapshots)
     cols = [*EARLY_KEYS, *MEASURES]
     parts = []
     if through is not None:
@@ -106,11 +126,10 @@ def compact_early_rollup(spark: SparkSession, target: str) -> None:
     versions, through = _versions(spark, target)
     if versions is None:
         return
-    current = _latest(versions)
-    newest = current.agg(F.max("batch_id")).first()[0]
+    newest = versions.agg(F.max("batch_id")).first()[0]
     if newest is None or (through is not None and newest <= through):
         return
-    current.drop("batch_id").write.mode("overwrite").parquet(f"{target}/snapshots/through={newest}")
+    _latest(versions).drop("batch_id").write.mode("overwrite").parquet(f"{target}/snapshots/through={newest}")
 
 
 def read_early_rollup(spark: SparkSession, target: str) -> DataFrame:
