@@ -214,24 +214,34 @@ def fit_summary(models: DataFrame, by: Sequence[str], features: Sequence[str]) -
 def _lasso_path(x: np.ndarray, y: np.ndarray, alphas: np.ndarray, iters: int = 2000, tol: float = 1e-10) -> np.ndarray:
     """Coefficients of the lasso on standardised, centred data for each penalty (warm-started).
 
-    Minimises (1 / 2n) |y - Xw|² + alpha |w|_1 by cyclic coordinate descent.
+    Minimises (1 / 2n) |y - Xw|² + alpha |w|_1 by cyclic coordinate descent
+    on the Gram matrix X'X / n and X'y / n, so an update costs one dot
+    product over the features whatever the number of rows. The features are
+    few, so the sweep runs on plain floats, which is cheaper than NumPy calls
+    on arrays this small.
     """
     n, k = x.shape
-    w = np.zeros(k)
-    col_sq = (x * x).sum(axis=0) / n
+    gram = ((x.T @ x) / n).tolist()
+    xy = ((x.T @ y) / n).tolist()
+    w = [0.0] * k
     out = np.zeros((len(alphas), k))
-    resid = y - x @ w
     for a_i, alpha in enumerate(alphas):
+        alpha = float(alpha)
         for _ in range(iters):
             max_step = 0.0
             for j in range(k):
-                if col_sq[j] == 0:
+                g = gram[j]
+                if g[j] == 0:
                     continue
                 old = w[j]
-                rho = (x[:, j] @ resid) / n + col_sq[j] * old
-                new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / col_sq[j]
+                rho = xy[j] - sum(g[i] * w[i] for i in range(k)) + g[j] * old
+                if rho > alpha:
+                    new = (rho - alpha) / g[j]
+                elif rho < -alpha:
+                    new = (rho + alpha) / g[j]
+                else:
+                    new = 0.0
                 if new != old:
-                    resid -= x[:, j] * (new - old)
                     w[j] = new
                     max_step = max(max_step, abs(new - old))
             if max_step < tol:
