@@ -261,9 +261,11 @@ def promotion_spend_forecasts(spark: SparkSession, source_dir: str, as_of: As_of
     )
 
 
-def promotion_spend_alerts(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
-    """Promotion-days whose realized spend strays from the promotion's own forecast by more than three train RMSEs."""
-    return forecasts.spend_alerts(promotion_spend_forecasts(spark, source_dir, as_of))
+def promotion_spend_alerts(
+    spark: SparkSession, source_dir: str, as_of: As_of = None, threshold: float = 3.0
+) -> DataFrame:
+    """Promotion-days whose realized spend strays from the promotion's own forecast by more than ``threshold`` train RMSEs."""
+    return forecasts.spend_alerts(promotion_spend_forecasts(spark, source_dir, as_of), threshold=threshold)
 
 
 def forecast_error_by_split(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
