@@ -11,7 +11,7 @@ from maturecast.config import ForecastConfig
 from maturecast.functions import scalars as S
 from maturecast.operators import aggregates as A
 from maturecast.operators import filters as P
-from maturecast.plans import performance
+from maturecast.plans import performance, reports
 
 AS_OF = datetime.date(2024, 1, 15)
 
@@ -165,3 +165,24 @@ def test_realized_rollup_groups_on_cast_id(spark):
     assert set(out) == {7, None}
     assert (out[7]["impressions"], out[7]["money_paid"], out[7]["net"]) == (3, 3.0, 7.0)
     assert out[None]["impressions"] == 7
+
+
+def test_maturity_curve_ages_against_as_of_and_nulls_zero_early(spark):
+    d = datetime.date
+    # Per promotion-day totals as the daily series gives them: a day with no snapshot sums to 0.
+    rows = [
+        (1, d(2024, 1, 14), 10.0, 15.0, 2.0, 6.0),
+        (1, d(2024, 1, 5), 0.0, 8.0, 0.0, 3.0),
+        (2, d(2024, 1, 15), 4.0, 4.0, -1.0, 0.0),
+    ]
+    series = spark.createDataFrame(
+        rows, "promotion_id bigint, dt date, d1_spend_22h double, realized_spend double, d1_iap_22h double, realized_d7_iap double"
+    )
+    got = {(r["promotion_id"], r["dt"]): r for r in reports.promotion_maturity_curve(series, AS_OF).collect()}
+    assert got[(1, d(2024, 1, 14))]["age"] == 1
+    assert got[(1, d(2024, 1, 14))]["spend_ratio"] == pytest.approx(1.5)
+    assert got[(1, d(2024, 1, 14))]["iap_ratio"] == pytest.approx(3.0)
+    assert got[(1, d(2024, 1, 5))]["age"] == 10
+    assert got[(1, d(2024, 1, 5))]["spend_ratio"] is None and got[(1, d(2024, 1, 5))]["iap_ratio"] is None
+    assert got[(2, d(2024, 1, 15))]["age"] == 0
+    assert got[(2, d(2024, 1, 15))]["iap_ratio"] == pytest.approx(0.0)
