@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from maturecast.llm.words import slices
 
-#: Words whose ids a Python worker remembers before it starts afresh.
+#: Words, and parts of words, whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 #: Token ids held back before they are placed; longer documents are placed first among them.
 HELD_TOKENS = 8_000_000
@@ -44,8 +44,10 @@ class WordEncoder:
         split = [text.split() for text in texts]
         new = {word for words in split for word in words if word not in self._words}
         if len(new) + len(self._words) > REMEMBERED_WORDS:
-            self._words, self._stems = {}, {}
+            self._words = {}
             new = {word for words in split for word in words}
+        if len(new) + len(self._stems) > REMEMBERED_WORDS:
+            self._stems = {}
         # Letters and the marks after them are encoded apart, so "word," costs nothing once "word" is known.
         parts = {}
         for word in new:
