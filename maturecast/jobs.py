@@ -137,11 +137,10 @@ def performance_table(spark: SparkSession, source_dir: str, as_of: As_of = None)
 
 
 def performance_table_sql(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
-    """The performance table as one parameterised SQL statement over the registered source tables."""
-    sources = SourceTables(spark, source_dir)
-    day = resolve_as_of(sources, as_of)
-    sources.register_views()
-    return sql_query(spark, PERFORMANCE_TABLE_SQL, {"as_of": day})
+    """The performance table as one parameterised SQL statement over a view of the joined source tables."""
+    r = _report(spark, source_dir, as_of)
+    performance.joined_rows(r.realized, r.early, r.row_settings, r.dimension).createOrReplaceTempView("joined_rows")
+    return sql_query(spark, PERFORMANCE_TABLE_SQL, {"first_day": r.cfg.days_before(r.cfg.lookback)})
 
 
 def promotion_day_early_totals(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
@@ -486,11 +485,10 @@ def streaming_early_rollup(
     """Bring the streamed early rollup up to date with the snapshot files and return it."""
     sources = SourceTables(spark, source_dir)
     cfg = ForecastConfig(as_of=resolve_as_of(sources, as_of))
-    folder = output or f"{job_folder(spark, 'streaming_early_rollup', source_dir)}/{cfg.as_of.isoformat()}"
-    # A glob on the table path streams a single file and a folder of files alike.
-    source = table_path(source_dir, "dsp_hourly_impression_enhanced_v2") + "*"
+    folder = output or job_folder(spark, "streaming_early_rollup", source_dir)
+    source = table_path(source_dir, "dsp_hourly_impression_enhanced_v2")
     run_early_rollup_stream(spark, source, f"{folder}/rollup", f"{folder}/checkpoint", cfg)
-    return read_early_rollup(spark, f"{folder}/rollup")
+    return read_early_rollup(spark, f"{folder}/rollup", cfg)
 
 
 def realized_upsert(spark: SparkSession, source_dir: str, as_of: As_of = None, output: str | None = None) -> DataFrame:

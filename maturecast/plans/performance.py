@@ -97,7 +97,7 @@ def early_rollup(snapshots: DataFrame, cfg: ForecastConfig) -> DataFrame:
     return early_aggregate(early_filtered(snapshots, cfg))
 
 
-def _joined(realized: DataFrame, early: DataFrame, settings: DataFrame, dimension: DataFrame) -> DataFrame:
+def joined_rows(realized: DataFrame, early: DataFrame, settings: DataFrame, dimension: DataFrame) -> DataFrame:
     """Realized grains left-joined to early rows, settings and dimension rows, fan-out kept.
 
     NULL keys never match (plain equality), and unmatched early rows drop out.
@@ -217,7 +217,7 @@ def performance_rows(realized: DataFrame, early: DataFrame, settings: DataFrame,
     ``realized_promotion_id`` is the realized side's id; the other
     dimensions come from the early side and are NULL when no snapshot matched.
     """
-    return _joined(realized, early, settings, dimension).select(*PERFORMANCE_ROW_COLUMNS)
+    return joined_rows(realized, early, settings, dimension).select(*PERFORMANCE_ROW_COLUMNS)
 
 
 PERFORMANCE_TABLE_COLUMNS = (
@@ -261,7 +261,7 @@ def performance_table(realized: DataFrame, early: DataFrame, settings: DataFrame
     early side's NULL group holds only NULL measures). This keeps every
     unmatched row of the whole table out of a single window partition.
     """
-    rows = _joined(realized, early, settings, dimension)
+    rows = joined_rows(realized, early, settings, dimension)
     w = Window.partitionBy("dt", "realized_promotion_id")
     matched = F.col("promotion_id").isNotNull()
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +36,12 @@ def check_schema(spark: SparkSession, location: str, name: str) -> None:
 
     A declared-schema read alone would fill a missing column with NULLs or
     widen some types silently, so the stored schema (read from the parquet
-    footers) is compared first, by name and type, in order.
+    footers) is compared first, by name and type. The order is free: partition
+    columns come last in a partitioned table.
     """
     declared = [(f.name, f.dataType) for f in schema_of(name).fields]
     stored = [(f.name, f.dataType) for f in spark.read.parquet(table_path(location, name)).schema.fields]
-    if declared != stored:
+    if sorted(declared, key=str) != sorted(stored, key=str):
         missing = [c for c in declared if c not in stored]
         extra = [c for c in stored if c not in declared]
         raise SchemaMismatch(
@@ -65,8 +67,10 @@ class SourceTables:
         """True when ``name`` exists under the location (used for optional tables)."""
         try:
             self.spark.read.parquet(table_path(self.location, name)).schema
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
         return True
 
     def register_views(self, names: Iterable[str] = SOURCE_TABLES) -> None:

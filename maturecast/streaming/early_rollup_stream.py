@@ -1,40 +1,31 @@
 """The hour-22 early rollup, maintained while snapshot files arrive.
 
-Structured Streaming reads the snapshot folder as a stream of files; the
-checkpoint records which files each micro-batch took, so after a stop and
-restart every file still counts exactly once and new or late files (any
-activity day, any order) are picked up. The rollup is a stateful
-aggregation on the thirteen early keys in update mode. Each micro-batch
-writes the groups it changed to ``<target>/updates/batch_id=<n>``,
-overwriting that folder, so a batch replayed after a failure leaves the
-same files. The current rollup is the newest version of every group.
-
-After each run the current rollup is written once more as a snapshot,
-``<target>/snapshots/through=<n>`` for the newest batch n it includes, so a
-reader combines the newest snapshot with the batches after it instead of
-every batch ever written. Readers skip a snapshot whose write never
-committed (no success marker). Earlier folders are left in place.
-
-State is bounded by a watermark one lookback behind the newest activity
-day seen: a group whose day falls out of that window is dropped from
-state, and a late row for such a day is ignored. Those days lie before the
-lookback of any report on the newest day, so no such report changes.
+Structured Streaming reads the snapshot folder as a stream of files, and its
+checkpoint records which files each micro-batch took, so every file counts once
+across restarts. A micro-batch sums its own rows on the thirteen early keys
+and writes these partial sums to ``<target>/batch_id=<n>``; a batch that is run
+again after a failure replaces that folder. Readers add the partial sums up.
+
+Nothing is held in memory between batches and no row is too late: rows of any
+day may come in any order. The reporting day and its lookback apply on
+reading, so one rollup serves every reporting day.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from maturecast.config import ForecastConfig
-from maturecast.plans.performance import EARLY_KEYS, early_aggregate, early_filtered
+from maturecast.operators.filters import cutoff_snapshot, exclude_dates, exclude_values, lookback
+from maturecast.plans.performance import early_aggregate
 from maturecast.sources.schemas import schema_of
 
-# The activity day as a timestamp, the event time of the state watermark.
-DAY_TIME = "_day_time"
 
-MEASURES = ("impressions", "installs", "money_paid", "money_collected", "net", "d1_iap", "d1_spend_capacity")
+def _streamable(spark: SparkSession, source: str) -> str:
+    """``source`` itself if it is a folder, which may be partitioned; a pattern for it if it is one file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return f"{source}*" if files.exists(path) and files.getFileStatus(path).isFile() else source
 
 
 def run_early_rollup_stream(
@@ -53,91 +44,17 @@ def run_early_rollup_stream(
     reader = spark.readStream.schema(schema_of("dsp_hourly_impression_enhanced_v2"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = early_filtered(reader.parquet(source), cfg).withColumn(DAY_TIME, F.col("dt").cast("timestamp"))
-    rollup = early_aggregate(rows.withWatermark(DAY_TIME, f"{cfg.lookback} days"), [DAY_TIME])
+    rows = cutoff_snapshot(reader.parquet(_streamable(spark, source)), cfg.cutoff_hour)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.drop(DAY_TIME).write.mode("overwrite").parquet(f"{target}/updates/batch_id={batch_id}")
+        early_aggregate(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    query = (
-        rollup.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    compact_early_rollup(spark, target)
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a write to ``folder`` committed: Spark leaves its success marker only after the job commits."""
-    try:
-        spark.read.text(f"{folder}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
-def _newest_snapshot(spark: SparkSession, target: str, snapshots: DataFrame | None) -> int | None:
-    """The newest snapshot whose write committed; one is written per run, so the list is short."""
-    if snapshots is None:
-        return None
-    for row in snapshots.select("through").distinct().orderBy(F.col("through").desc()).collect():
-        if _complete(spark, f"{target}/snapshots/through={row['through']}"):
-            return row["through"]
-    return None
 
 
-def _versions(spark: SparkSession, target: str) -> tuple[DataFrame | None, int | None]:
-    """Every group version a reader needs, with the batch that wrote it, and the newest snapshot's batch."""
-    updates = _read_or_none(spark, f"{target}/updates")
-    snapshots = _read_or_none(spark, f"{target}/snapshots")
-    through = _newest_snapshot(spark, target, snapshots)
-    cols = [*EARLY_KEYS, *MEASURES]
-    parts = []
-    if through is not None:
-        parts.append(snapshots.filter(F.col("through") == through).select(*cols, F.col("through").alias("batch_id")))
-    if updates is not None:
-        later = updates if through is None else updates.filter(F.col("batch_id") > through)
-        parts.append(later.select(*cols, "batch_id"))
-    if not parts:
-        return None, through
-    versions = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return versions, through
-
-
-def _latest(versions: DataFrame) -> DataFrame:
-    latest = versions.groupBy(*EARLY_KEYS).agg(
-        F.max_by(F.struct(*MEASURES), "batch_id").alias("_v"), F.max("batch_id").alias("batch_id")
-    )
-    return latest.select(*EARLY_KEYS, *[F.col(f"_v.{m}").alias(m) for m in MEASURES], "batch_id")
-
-
-def compact_early_rollup(spark: SparkSession, target: str) -> None:
-    """Write the current rollup as the snapshot of the newest batch, unless that snapshot exists."""
-    versions, through = _versions(spark, target)
-    if versions is None:
-        return
-    newest = versions.agg(F.max("batch_id")).first()[0]
-    if newest is None or (through is not None and newest <= through):
-        return
-    _latest(versions).drop("batch_id").write.mode("overwrite").parquet(f"{target}/snapshots/through={newest}")
-
-
-def read_early_rollup(spark: SparkSession, target: str) -> DataFrame:
-    """The current rollup: per group, the values of the latest micro-batch that changed it.
-
-    NULL keys group together, as in the batch rollup.
-    """
-    versions, _ = _versions(spark, target)
-    if versions is None:
-        raise FileNotFoundError(f"no early rollup under {target}")
-    return _latest(versions).drop("batch_id")
+def read_early_rollup(spark: SparkSession, target: str, cfg: ForecastConfig) -> DataFrame:
+    """The rollup of all files processed so far, as the report of ``cfg.as_of`` sees it."""
+    rows = lookback(spark.read.parquet(target), "dt", cfg.as_of, cfg.lookback)
+    rows = exclude_values(exclude_dates(rows, "dt", cfg.excluded_days), "model_strategy", cfg.excluded_strategies)
+    return early_aggregate(rows)
