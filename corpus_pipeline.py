@@ -24,8 +24,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: five-word shingles, similarity 0.8 or more."""
-    return drop_near_copies(docs, width=5, percent=80)
+    """Keep one document of each group of near copies: three-word shingles, similarity 0.9 or more."""
+    return drop_near_copies(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

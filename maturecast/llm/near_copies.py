@@ -122,6 +122,10 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90, block:
       pair's overlap is that answer plus the few shingles in which members vary.
     * A large family is compared in pairs of blocks of ``block`` sets.
 
+    The lower ``percent``, the shorter the blocks of shingles, and the more sets meet
+    that only share a passage: at 80 families can take in much of a corpus that
+    repeats passages, and comparing them costs accordingly.
+
     ``docs`` needs doc_id and text. Returns, per row, doc_id, n_shingles (size
     of the set) and component_id (smallest doc_id reachable over links, itself
     included). A document without words has an empty set and is alone. Repeated

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 
@@ -17,7 +16,6 @@ from maturecast.llm.words import slices
 REMEMBERED_WORDS = 1_000_000
 #: Token ids held back before they are placed; longer documents are placed first among them.
 HELD_TOKENS = 8_000_000
-_NO_RANK = 1 << 62
 
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -34,45 +32,12 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
-        # Short words of small ASCII letters are merged here: calling the tokenizer takes several times longer for one word.
-        self._suffix = model.get("end_of_word_suffix") or ""
-        plain = model["type"] == "BPE" and not (model.get("continuing_subword_prefix") or model.get("dropout"))
-        self._ids = model["vocab"] if plain else {}
-        self._ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])} if plain else {}
         self._words: dict[str, bytes] = {}
         self._stems: dict[str, bytes] = {}
 
-    def _merged(self, word: str) -> bytes:
-        """Byte-pair encoding of a word: the neighbours of the lowest rank are merged until none are left."""
-        parts, rank = [*word[:-1], word[-1] + self._suffix], self._ranks.get
-        while len(parts) > 1:
-            ranks = [rank(pair, _NO_RANK) for pair in zip(parts, parts[1:], strict=False)]
-            low = min(ranks)
-            if low == _NO_RANK:
-                break
-            at = ranks.index(low)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return b"".join([self._ids[part].to_bytes(4, "little") for part in parts])
-
-    def _learn(self, new: list[str]) -> None:
-        rest = []
-        for text in new:
-            if self._ranks and text.isascii() and text.isalpha() and text.islower() and len(text) <= 40:
-                self._stems[text] = self._merged(text)
-            else:
-                rest.append(text)
-        for text, found in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self._stems[text] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        split = [text.split() for text in texts]
-        new = {word for words in split for word in words if word not in self._words}
+    def _learn(self, new: set[str]) -> None:
         if len(new) + len(self._words) > REMEMBERED_WORDS:
             self._words = {}
-            new = {word for words in split for word in words}
         if len(new) + len(self._stems) > REMEMBERED_WORDS:
             self._stems = {}
         # Letters and the marks after them are encoded apart, so "word," costs nothing once "word" is known.
@@ -83,11 +48,21 @@ class WordEncoder:
                 parts[word] = (stem.lower() if stem.isascii() else stem, word[len(stem) :])
             else:
                 parts[word] = (word.lower() if word.isascii() and word.isalpha() else word, "")
-        self._learn([part for part in {p for pair in parts.values() for p in pair} if part not in self._stems])
+        stems = [stem for stem in {part for pair in parts.values() for part in pair} if stem not in self._stems]
+        for stem, found in zip(stems, self._tokenizer.encode_batch_fast(stems, add_special_tokens=False), strict=True):
+            self._stems[stem] = np.array(found.ids, dtype="<u4").tobytes()
         for word, (stem, marks) in parts.items():
             self._words[word] = self._stems[stem] + self._stems[marks]
-        known = self._words
-        return [b"".join([known[word] for word in words]) for words in split]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        split = [text.split() for text in texts]
+        found = [list(map(self._words.get, words)) for words in split]
+        gaps = [i for i, ids in enumerate(found) if None in ids]
+        self._learn({word for i in gaps for word, ids in zip(split[i], found[i], strict=True) if ids is None})
+        for i in gaps:
+            found[i] = [self._words[word] if ids is None else ids for word, ids in zip(split[i], found[i], strict=True)]
+        return [b"".join(ids) for ids in found]
 
 
 class SumOfSquares:
