@@ -4,8 +4,9 @@ Plan shape: both facts are rolled up first (partial aggregation shrinks
 each input to its grain before any shuffle, which also tames a promotion
 that holds a large share of raw rows: after the rollup it holds at most one
 row per grain and day). The two rollups meet in one sort-merge join on the
-five grain keys; settings join at (dt, promotion) grain and the promotion
-dimension by promotion id.
+five grain keys; the promotion dimension joins next, by promotion id, and the
+settings last, at (dt, promotion) grain. The window over promotion-days reuses
+that last partitioning, which spreads a large promotion over its days.
 """
 
 from __future__ import annotations
@@ -163,8 +164,8 @@ def joined_rows(realized: DataFrame, early: DataFrame, settings: DataFrame, dime
     )
     return (
         r.join(e, on_grain, "left")
-        .join(s, (F.col("dt") == s["_s_dt"]) & (F.col("realized_promotion_id") == s["_s_id"]), "left")
         .join(d, F.col("realized_promotion_id") == d["_d_id"], "left")
+        .join(s, (F.col("dt") == s["_s_dt"]) & (F.col("realized_promotion_id") == s["_s_id"]), "left")
         .withColumn("d1_cpi", cost_per_install("d1_spend_22h", "d1_install_22h"))
         .withColumn("realized_d1_spend_capacity", spend_capacity("realized_d1_iap", "d7_roas_goal"))
         .withColumn("realized_d3_spend_capacity", spend_capacity("realized_d3_iap", "d7_roas_goal"))

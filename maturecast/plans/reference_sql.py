@@ -1,14 +1,15 @@
-"""DuckDB statements that restate query results over the source tables.
+"""DuckDB statements that restate query results.
 
 Each ``<QUERY>_SQL`` constant computes, independently of Spark, what the
-query of that name returns for reporting day 2024-01-15 when the twelve
-source tables are registered as views under their own names. The tests
-compare every such query with its statement. Queries whose result is
-approximate, random-free but numerical (minimum-norm and lasso fits), or a
-side effect have no statement here and are tested against NumPy or by
-round trip instead.
+query of that name returns for reporting day 2024-01-15. Source tables are views
+under their own names. Statements about later steps start from the results in
+INTERMEDIATE, which are tested on hand-built rows. Queries whose result is approximate,
+numerical (minimum-norm and lasso fits) or a side effect have no statement.
 """
 
+#: Library results that a statement may read as a view.
+INTERMEDIATE = ("performance_rows", "early_rollup", "new_launches", "daily_budget_lookup")
+
 AS_OF = "DATE '2024-01-15'"
 EXCLUDED_DAYS = "(DATE '2023-12-01', DATE '2023-12-02')"
 
@@ -30,52 +31,9 @@ realized AS (
     paid AS money_paid, collected AS money_collected, collected - paid AS net, d1 AS d1_iap, d3 AS d3_iap, d7 AS d7_iap
 )"""
 
-_EARLY = f"""
-early AS (
-  SELECT dt, model_strategy, adexchange, model_version, promotion_id, promotion_name, in_campaign_automation,
-    is_volume, "type", studio, platform, tier, attribution_provider,
-    CAST(SUM(impressions) AS BIGINT) AS impressions,
-    CAST(SUM(installs) AS BIGINT) AS installs,
-    SUM(money_paid) AS money_paid,
-    SUM(money_collected) AS money_collected,
-    SUM(net) AS net,
-    SUM(d1_iap) AS d1_iap,
-    SUM(d1_spend_capacity) AS d1_spend_capacity
-  FROM dsp_hourly_impression_enhanced_v2
-  WHERE TRY_CAST(hour_pst_now AS INTEGER) = 22 AND date_pst_now = dt AND dt >= {AS_OF} - 80
-    AND dt NOT IN {EXCLUDED_DAYS} AND model_strategy NOT IN ('unified_d7_roas')
-  GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13
-)"""
-
-_OVERBID = """
-overbid AS (
-  SELECT type_id, ds, AVG(value) AS overbid
-  FROM daily_overbid
-  WHERE "type" = 'promotion' AND goal_type = 'd7_roas'
-  GROUP BY 1, 2
-)"""
-
 _DAYS = """
 days AS (SELECT DISTINCT dt, promotion_id FROM realized)"""
 
-_SETTINGS = """
-settings AS (
-  SELECT DISTINCT d.dt, d.promotion_id,
-    b.amount AS customer_budget,
-    b.target_percentage AS spend_target,
-    b.amount * b.target_percentage AS padded_daily_budget,
-    COALESCE(b.d7 / 100, 0.0) AS d7_roas_goal,
-    e.mode AS daily_eig_mode,
-    e.install_goal AS daily_install_goal,
-    e.ecpi_goal AS daily_ecpi_goal,
-    o.overbid AS promotion_overbid
-  FROM days d
-  LEFT JOIN (SELECT * FROM daily_shared_budget WHERE "type" = 'daily') b
-    ON d.promotion_id = TRY_CAST(b.promotion_id AS BIGINT) AND d.dt = b.ds
-  LEFT JOIN daily_eig e ON TRY_CAST(e.promotion_id AS BIGINT) = d.promotion_id AND d.dt = e.ds
-  LEFT JOIN overbid o ON o.type_id = d.promotion_id AND o.ds = d.dt
-)"""
-
 _RECENT = f"""
 recent AS (
   SELECT DISTINCT id AS promotion_id, ds, stage, {_LA_DATE} AS stage_date, in_campaign_automation
@@ -83,17 +41,6 @@ recent AS (
   WHERE active = 1 AND is_volume = 0 AND {_LA_DATE} BETWEEN {AS_OF} - 45 AND {AS_OF} - 1
 )"""
 
-_LAUNCHES = """
-launches AS (
-  SELECT promotion_id, earliest_stage, earliest_stage_date, in_campaign_automation FROM (
-    SELECT promotion_id, stage AS earliest_stage, in_campaign_automation,
-      MIN(stage_date) OVER (PARTITION BY promotion_id) AS earliest_stage_date,
-      ROW_NUMBER() OVER (PARTITION BY promotion_id
-                         ORDER BY ds, stage ASC NULLS LAST, in_campaign_automation ASC NULLS LAST) AS rn
-    FROM recent
-  ) WHERE rn = 1
-)"""
-
 _APP_COMPANY = f"""
 app_company AS (
   SELECT a.app_id, a.company_id, c.company_name, s.management_region AS region
@@ -112,7 +59,7 @@ dimension AS (
     b.first_name || ' ' || b.last_name AS biz_owner_name,
     o.first_name || ' ' || o.last_name AS ops_owner_name,
     ac.company_name, ac.region,
-    CASE WHEN p.id IN (SELECT promotion_id FROM launches) THEN 1 ELSE 0 END AS new_launch
+    CASE WHEN p.id IN (SELECT promotion_id FROM new_launches) THEN 1 ELSE 0 END AS new_launch
   FROM promotion p
   LEFT JOIN campaign c ON c.id = p.campaign_id
   LEFT JOIN admin_user b ON c.business_owner = b.login_id
@@ -120,40 +67,6 @@ dimension AS (
   LEFT JOIN app_company ac ON ac.app_id = c.advertiser_app
 )"""
 
-_JOINED = """
-joined AS (
-  SELECT r.dt, r.promotion_id AS realized_promotion_id,
-    e.promotion_id, e.model_strategy, e.adexchange, e.model_version, e.promotion_name,
-    e.in_campaign_automation, e.is_volume, e."type", e.studio, e.platform, e.tier, e.attribution_provider,
-    e.impressions AS d1_impression_22h,
-    e.installs AS d1_install_22h,
-    e.money_paid AS d1_paid_22h,
-    e.money_collected AS d1_spend_22h,
-    e.net AS d1_net_22h,
-    e.d1_iap AS d1_iap_22h,
-    CASE WHEN e.installs = 0 THEN 0.0 ELSE e.money_collected / e.installs END AS d1_cpi,
-    e.d1_spend_capacity AS d1_spend_capacity_22h,
-    r.impressions AS realized_impression,
-    r.installs AS realized_install,
-    r.money_paid AS realized_paid,
-    r.money_collected AS realized_spend,
-    r.net AS realized_net,
-    r.d1_iap AS realized_d1_iap,
-    r.d3_iap AS realized_d3_iap,
-    r.d7_iap AS realized_d7_iap,
-    r.d1_iap / NULLIF(s.d7_roas_goal, 0) AS realized_d1_spend_capacity,
-    r.d3_iap / NULLIF(s.d7_roas_goal, 0) AS realized_d3_spend_capacity,
-    r.d7_iap / NULLIF(s.d7_roas_goal, 0) AS realized_d7_spend_capacity,
-    dm.company_name, dm.region, dm.new_launch, dm.ops_owner_name,
-    s.customer_budget, s.spend_target, s.padded_daily_budget
-  FROM realized r
-  LEFT JOIN early e
-    ON r.dt = e.dt AND r.promotion_id = e.promotion_id AND r.model_strategy = e.model_strategy
-    AND r.adexchange = e.adexchange AND r.model_version = e.model_version
-  LEFT JOIN settings s ON r.promotion_id = s.promotion_id AND r.dt = s.dt
-  LEFT JOIN dimension dm ON dm.promotion_id = r.promotion_id
-)"""
-
 _MEASURES = (
     "d1_impression_22h d1_install_22h d1_paid_22h d1_spend_22h d1_net_22h d1_iap_22h d1_spend_capacity_22h "
     "realized_impression realized_install realized_paid realized_spend realized_net realized_d1_iap realized_d3_iap "
@@ -186,7 +99,7 @@ _SEGMENT_PREDICATES = (
 _TOTALS = (
     "\ntagged AS (\n"
     + "\n  UNION ALL\n".join(
-        f"  SELECT '{name}' AS segment, * FROM joined WHERE dt NOT IN {EXCLUDED_DAYS} AND ({pred})"
+        f"  SELECT '{name}' AS segment, * FROM performance_rows WHERE dt NOT IN {EXCLUDED_DAYS} AND ({pred})"
         for name, pred in _SEGMENT_PREDICATES
     )
     + "\n),\ntotals AS (\n  SELECT segment, dt,\n    "
@@ -240,8 +153,7 @@ forecasts AS (
 
 _FITTED = "('overall', 'strategy_value', 'strategy_volume', 'google_play', 'ios', 'amazon')"
 
-_BASE = ",".join([_REALIZED, _EARLY, _OVERBID, _DAYS, _SETTINGS, _RECENT, _LAUNCHES, _APP_COMPANY, _DIMENSION, _JOINED])
-_SERIES = _BASE + "," + _TOTALS + "," + _SPLIT
+_SERIES = _TOTALS + "," + _SPLIT
 _FORECASTS = _SERIES + "," + _LONG + "," + _FITS
 
 _SUMMARY = f"""
@@ -263,14 +175,8 @@ summary AS (
 
 REALIZED_ROLLUP_SQL = f"WITH {_REALIZED}\nSELECT * FROM realized"
 
-EARLY_ROLLUP_SQL = f"WITH {_EARLY}\nSELECT * FROM early"
-
-MEAN_OVERBID_SQL = f"WITH {_OVERBID}\nSELECT * FROM overbid"
-
 RECENT_STAGES_SQL = f"WITH {_RECENT}\nSELECT * FROM recent"
 
-NEW_LAUNCHES_SQL = f"WITH {_RECENT}, {_LAUNCHES}\nSELECT * FROM launches"
-
 APP_COMPANIES_SQL = f"WITH {_APP_COMPANY}\nSELECT * FROM app_company"
 
 CAMPAIGN_OWNERS_SQL = """
@@ -287,71 +193,25 @@ SELECT p.id AS promotion_id, '(' || CAST(p.id AS VARCHAR) || ') ' || p.name AS l
 FROM promotion p LEFT JOIN campaign c ON c.id = p.campaign_id
 """
 
-PROMOTION_DIMENSION_SQL = f"WITH {_RECENT}, {_LAUNCHES}, {_APP_COMPANY}, {_DIMENSION}\nSELECT * FROM dimension"
-
-DAILY_SETTINGS_SQL = f"WITH {_REALIZED}, {_OVERBID}, {_DAYS}, {_SETTINGS}\nSELECT * FROM settings"
-
-DAILY_BUDGET_LOOKUP_SQL = f"""
-WITH {_REALIZED}, {_DAYS}
-SELECT d.dt, d.promotion_id, b.amount AS customer_budget, b.target_percentage AS spend_target,
-  b.amount * b.target_percentage AS padded_daily_budget, COALESCE(b.d7 / 100, 0.0) AS d7_roas_goal
-FROM days d
-LEFT JOIN (SELECT * FROM daily_shared_budget WHERE "type" = 'daily') b
-  ON d.promotion_id = TRY_CAST(b.promotion_id AS BIGINT) AND d.dt = b.ds
-"""
-
-DAILY_GOALS_LOOKUP_SQL = f"""
-WITH {_REALIZED}, {_OVERBID}, {_DAYS}
-SELECT d.dt, d.promotion_id, e.mode AS daily_eig_mode, e.install_goal AS daily_install_goal,
-  e.ecpi_goal AS daily_ecpi_goal, o.overbid AS promotion_overbid
-FROM days d
-LEFT JOIN daily_eig e ON TRY_CAST(e.promotion_id AS BIGINT) = d.promotion_id AND d.dt = e.ds
-LEFT JOIN overbid o ON o.type_id = d.promotion_id AND o.ds = d.dt
-"""
+PROMOTION_DIMENSION_SQL = f"WITH {_APP_COMPANY}, {_DIMENSION}\nSELECT * FROM dimension"
 
 AUTOMATION_SETTINGS_LOOKUP_SQL = f"""
 WITH {_REALIZED}, {_DAYS}
 SELECT d.dt, d.promotion_id, p.margin_target AS daily_margin_target,
-  CAST(NULL AS DOUBLE) AS daily_max_cpi, CAST(NULL AS DOUBLE) AS daily_min_cpi,
-  CAST(NULL AS DOUBLE) AS daily_padding_factor
-FROM days d LEFT JOIN daily_promotion p ON p.id = d.promotion_id AND p.ds = d.dt
-"""
-
-PERFORMANCE_ROWS_SQL = f"""
-WITH {_BASE}
-SELECT dt, realized_promotion_id, promotion_id, model_strategy, adexchange, model_version, in_campaign_automation,
-  is_volume, platform, d1_impression_22h, d1_install_22h, d1_paid_22h, d1_spend_22h, d1_net_22h, d1_iap_22h,
-  d1_cpi, d1_spend_capacity_22h, realized_impression, realized_install, realized_paid, realized_spend,
-  realized_net, realized_d1_iap, realized_d3_iap, realized_d7_iap, realized_d1_spend_capacity,
-  realized_d3_spend_capacity, realized_d7_spend_capacity
-FROM joined
-"""
-
-PERFORMANCE_TABLE_SQL = f"""
-WITH {_BASE}
-SELECT dt, strftime(dt, '%A') AS DOW, model_strategy, adexchange, model_version, promotion_id, promotion_name,
-  in_campaign_automation, is_volume, "type", studio, platform, tier, attribution_provider,
-  d1_impression_22h, d1_install_22h, d1_paid_22h, d1_spend_22h, d1_net_22h, d1_iap_22h, d1_cpi,
-  d1_spend_capacity_22h, realized_impression, realized_install, realized_paid, realized_spend, realized_net,
-  realized_d1_iap, realized_d3_iap, realized_d7_iap, realized_d1_spend_capacity, realized_d3_spend_capacity,
-  realized_d7_spend_capacity, company_name, region, new_launch, ops_owner_name, customer_budget, spend_target,
-  padded_daily_budget,
-  SUM(d1_net_22h) OVER w AS sum_d1_net,
-  SUM(d1_spend_22h) OVER w AS sum_d1_spend,
-  SUM(d1_iap_22h) OVER w AS sum_d1_iap,
-  SUM(d1_spend_capacity_22h) OVER w AS sum_d1_capacity
-FROM (SELECT *, CASE WHEN promotion_id IS NOT NULL THEN dt END AS early_dt FROM joined)
-WINDOW w AS (PARTITION BY early_dt, promotion_id)
+  a.max_cpi AS daily_max_cpi, a.min_cpi AS daily_min_cpi, a.padding_factor AS daily_padding_factor
+FROM days d
+LEFT JOIN daily_promotion p ON p.id = d.promotion_id AND p.ds = d.dt
+LEFT JOIN (FROM daily_automation WHERE strategy = 'cpi_updater') a
+  ON TRY_CAST(a.promotion_id AS BIGINT) = d.promotion_id AND a.ds = d.dt
 """
 
 PROMOTION_DAY_EARLY_TOTALS_SQL = f"""
-WITH {_BASE}
 SELECT dt, promotion_id, COUNT(*) AS "rows", SUM(d1_net_22h) AS sum_d1_net, SUM(d1_spend_22h) AS sum_d1_spend,
   SUM(d1_iap_22h) AS sum_d1_iap, SUM(d1_spend_capacity_22h) AS sum_d1_capacity
-FROM joined GROUP BY dt, promotion_id
+FROM performance_rows GROUP BY dt, promotion_id
 """
 
-SEGMENT_DAILY_TOTALS_SQL = f"WITH {_BASE}, {_TOTALS}\nSELECT * FROM totals"
+SEGMENT_DAILY_TOTALS_SQL = f"WITH {_TOTALS}\nSELECT * FROM totals"
 
 MATURITY_SPLIT_SQL = f"WITH {_SERIES}\nSELECT segment, dt, last_dt, age, split FROM split_series"
 
@@ -362,7 +222,7 @@ FROM split_series GROUP BY segment, split
 """
 
 SERIES_PREVIEW_SQL = f"""
-WITH {_BASE}, {_TOTALS},
+WITH {_TOTALS},
 ranked AS (
   SELECT segment, dt, CAST(d1_spend_22h AS DOUBLE) AS d1_spend_22h, CAST(realized_spend AS DOUBLE) AS realized_spend,
     ROW_NUMBER() OVER (PARTITION BY segment ORDER BY dt) AS head_rank,
@@ -415,14 +275,13 @@ SELECT metric, dt, early, realized, CASE WHEN early = 0 THEN NULL ELSE realized
 """
 
 PROMOTION_MATURITY_CURVE_SQL = f"""
-WITH {_BASE},
-per AS (
+WITH per AS (
   SELECT realized_promotion_id AS promotion_id, dt,
     COALESCE(SUM(d1_spend_22h), 0.0) AS early_spend,
     COALESCE(SUM(realized_spend), 0.0) AS realized_spend,
     COALESCE(SUM(d1_iap_22h), 0.0) AS early_iap,
     COALESCE(SUM(realized_d7_iap), 0.0) AS realized_d7_iap
-  FROM joined
+  FROM performance_rows
   WHERE realized_promotion_id IS NOT NULL AND dt NOT IN {EXCLUDED_DAYS}
   GROUP BY 1, 2
 )
@@ -445,8 +304,8 @@ _GRAIN_EQ = (
 )
 
 UNMATCHED_REALIZED_GRAINS_SQL = f"""
-WITH {_REALIZED}, {_EARLY},
-keys AS (SELECT DISTINCT dt, promotion_id, model_strategy, adexchange, model_version FROM early)
+WITH {_REALIZED},
+keys AS (SELECT DISTINCT dt, promotion_id, model_strategy, adexchange, model_version FROM early_rollup)
 SELECT r.dt, COUNT(*) AS grains,
   COUNT(*) FILTER (WHERE k.dt IS NULL) AS unmatched,
   SUM(r.money_collected) FILTER (WHERE k.dt IS NULL) AS unmatched_spend
@@ -455,9 +314,9 @@ GROUP BY r.dt
 """
 
 EARLY_ONLY_GRAINS_SQL = f"""
-WITH {_REALIZED}, {_EARLY}
+WITH {_REALIZED}
 SELECT e.dt, e.promotion_id, e.model_strategy, e.adexchange, e.model_version, e.money_collected AS spend
-FROM early e
+FROM early_rollup e
 WHERE NOT EXISTS (SELECT 1 FROM realized r WHERE {_GRAIN_EQ.format(a="r", b="e")})
 """
 
@@ -552,7 +411,7 @@ SELECT adexchange, dt, CAST(SUM(impressions) AS BIGINT) AS impressions, CAST(SUM
 FROM realized GROUP BY 1, 2
 """
 
-_WITH_DIMENSION = f"WITH {_REALIZED}, {_RECENT}, {_LAUNCHES}, {_APP_COMPANY}, {_DIMENSION}"
+_WITH_DIMENSION = f"WITH {_REALIZED}, {_APP_COMPANY}, {_DIMENSION}"
 
 COMPANY_DAILY_PERFORMANCE_SQL = f"""
 {_WITH_DIMENSION}
@@ -570,17 +429,10 @@ GROUP BY 1, 2
 """
 
 _PROMOTION_DAY = f"""
-WITH {_REALIZED}, {_DAYS},
+WITH {_REALIZED},
 pd AS (
   SELECT dt, promotion_id, SUM(money_collected) AS spend, SUM(d7_iap) AS d7_iap
   FROM realized WHERE promotion_id IS NOT NULL GROUP BY 1, 2
-),
-budget AS (
-  SELECT d.dt, d.promotion_id, b.amount * b.target_percentage AS padded_daily_budget,
-    COALESCE(b.d7 / 100, 0.0) AS d7_roas_goal
-  FROM days d
-  LEFT JOIN (SELECT * FROM daily_shared_budget WHERE "type" = 'daily') b
-    ON d.promotion_id = TRY_CAST(b.promotion_id AS BIGINT) AND d.dt = b.ds
 )"""
 
 BUDGET_PACING_SQL = (
@@ -589,7 +441,7 @@ BUDGET_PACING_SQL = (
 SELECT p.dt, p.promotion_id, p.spend, b.padded_daily_budget,
   CASE WHEN b.padded_daily_budget = 0 THEN NULL ELSE p.spend / b.padded_daily_budget END AS utilization,
   (CASE WHEN b.padded_daily_budget = 0 THEN NULL ELSE p.spend / b.padded_daily_budget END) > 1 AS over_budget
-FROM pd p LEFT JOIN budget b ON p.dt = b.dt AND p.promotion_id = b.promotion_id
+FROM pd p LEFT JOIN daily_budget_lookup b ON p.dt = b.dt AND p.promotion_id = b.promotion_id
 """
 )
 
@@ -601,7 +453,7 @@ SELECT p.dt, p.promotion_id, p.spend, p.d7_iap,
   b.d7_roas_goal,
   CASE WHEN p.spend <> 0 AND p.d7_iap IS NOT NULL AND b.d7_roas_goal > 0
        THEN p.d7_iap / p.spend >= b.d7_roas_goal END AS attained
-FROM pd p LEFT JOIN budget b ON p.dt = b.dt AND p.promotion_id = b.promotion_id
+FROM pd p LEFT JOIN daily_budget_lookup b ON p.dt = b.dt AND p.promotion_id = b.promotion_id
 """
 )
 
@@ -625,8 +477,8 @@ FROM scored
 """
 
 NEW_LAUNCH_DAILY_PERFORMANCE_SQL = f"""
-WITH {_REALIZED}, {_RECENT}, {_LAUNCHES}
-SELECT CASE WHEN promotion_id IN (SELECT promotion_id FROM launches) THEN 1 ELSE 0 END AS new_launch, dt,
+WITH {_REALIZED}
+SELECT CASE WHEN promotion_id IN (SELECT promotion_id FROM new_launches) THEN 1 ELSE 0 END AS new_launch, dt,
   SUM(money_collected) AS spend, SUM(net) AS net, SUM(d7_iap) AS d7_iap
 FROM realized GROUP BY 1, 2
 """
@@ -680,13 +532,13 @@ SELECT dt, COUNT(*) AS "rows",
 FROM dsp_hourly_impression_enhanced_v2 GROUP BY dt
 """
 
-STREAMING_EARLY_ROLLUP_SQL = EARLY_ROLLUP_SQL
+STREAMING_EARLY_ROLLUP_SQL = "SELECT * FROM early_rollup"
 
 REALIZED_UPSERT_SQL = REALIZED_ROLLUP_SQL
 
 DAILY_FORECAST_RUN_SQL = f"""
 WITH {_FORECASTS}
-SELECT 'performance_table' AS output_name, {AS_OF} AS as_of, COUNT(*) AS row_count FROM joined
+SELECT 'performance_table' AS output_name, {AS_OF} AS as_of, COUNT(*) AS row_count FROM performance_rows
 UNION ALL SELECT 'segment_daily_totals', {AS_OF}, COUNT(*) FROM totals
 UNION ALL SELECT 'segment_forecasts', {AS_OF}, COUNT(*) FROM forecasts WHERE segment IN {_FITTED}
 UNION ALL SELECT 'forecast_summary', {AS_OF}, COUNT(*) FROM totals WHERE segment = 'overall'

@@ -14,6 +14,7 @@ SOURCE_TABLES = (
     "daily_uber_aggr",
     "dsp_hourly_impression_enhanced_v2",
     "daily_promotion",
+    "daily_automation",
     "daily_shared_budget",
     "daily_eig",
     "daily_overbid",
@@ -26,8 +27,11 @@ SOURCE_TABLES = (
 )
 
 
-def duckdb_result(source_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_result(source_dir: str, sql: str, views: dict | None = None) -> pd.DataFrame:
+    """Run ``sql`` over the source tables and over ``views``, Arrow tables by name."""
     con = duckdb.connect()
+    for name, table in (views or {}).items():
+        con.register(name, table)
     con.execute("SET TimeZone = 'UTC'")
     for name in SOURCE_TABLES:
         path = Path(source_dir) / f"{name}.parquet"

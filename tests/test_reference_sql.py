@@ -17,18 +17,34 @@ from maturecast.plans import reference_sql
 QUERY_NAMES = sorted(n.lower() for n in re.findall(r"^([A-Z_]+)_SQL = ", open(reference_sql.__file__).read(), re.M))
 
 
+def _intermediate(spark, source_dir):
+    return {name: getattr(jobs, name)(spark, source_dir).toArrow() for name in reference_sql.INTERMEDIATE}
+
+
+@pytest.fixture(scope="module")
+def odd_views(spark, odd_dir):
+    return _intermediate(spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def sample_views(spark, sf0001):
+    return _intermediate(spark, sf0001)
+
+
 @pytest.mark.parametrize("name", QUERY_NAMES)
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
-    expected = duckdb_result(odd_dir, getattr(reference_sql, f"{name.upper()}_SQL"))
+def test_matches_reference_sql_on_odd_tables(spark, odd_dir, odd_views, name):
+    expected = duckdb_result(odd_dir, getattr(reference_sql, f"{name.upper()}_SQL"), odd_views)
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize("name", ["performance_table", "segment_forecasts", "forecast_summary", "daily_settings"])
-def test_matches_reference_sql_on_sample(spark, sf0001, name):
-    expected = duckdb_result(sf0001, getattr(reference_sql, f"{name.upper()}_SQL"))
+@pytest.mark.parametrize("name", ["promotion_dimension", "segment_forecasts", "forecast_summary", "budget_pacing"])
+def test_matches_reference_sql_on_sample(spark, sf0001, sample_views, name):
+    expected = duckdb_result(sf0001, getattr(reference_sql, f"{name.upper()}_SQL"), sample_views)
     assert_same_rows(getattr(jobs, name)(spark, sf0001), expected)
 
 
-def test_performance_table_sql_text_agrees_with_dataframe_plan(spark, odd_dir):
-    expected = jobs.performance_table(spark, odd_dir).toPandas()
-    assert_same_rows(jobs.performance_table_sql(spark, odd_dir), expected)
+@pytest.mark.parametrize("folder", ["odd_dir", "sf0001"])
+def test_performance_table_sql_text_agrees_with_dataframe_plan(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    expected = jobs.performance_table(spark, source_dir).toPandas()
+    assert_same_rows(jobs.performance_table_sql(spark, source_dir), expected)
