@@ -435,6 +435,12 @@ def margin_target_attainment(spark: SparkSession, source_dir: str, as_of: As_of
     return dashboards.margin_target_attainment(r.realized, r.t("daily_promotion"), r.cfg.lookback_start)
 
 
+def cpi_bound_breaches(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
+    """Promotion-days' early and realized cost per install against the bounds that automation set."""
+    r = _report(spark, source_dir, as_of)
+    return dashboards.cpi_bound_breaches(r.realized, r.early, r.t("daily_automation"), r.cfg.lookback_start)
+
+
 def new_launch_daily_performance(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """Daily realized spend, net and day-7 IAP of new launches against all other promotions."""
     r = _report(spark, source_dir, as_of)

@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from maturecast.config import ForecastConfig
-from maturecast.plans import dimensions, performance
+from maturecast.plans import dashboards, dimensions, performance
 
 CFG = ForecastConfig(as_of=datetime.date(2024, 1, 15))
 DAY = datetime.date(2024, 1, 10)
@@ -125,3 +125,18 @@ def test_window_reuses_the_partitioning_of_the_settings_join(spark, table):
     after_window = plan[plan.index("Window") :]
     first = after_window[after_window.index("hashpartitioning(") :].split(")")[0]
     assert "dt#" in first and "realized_promotion_id#" in first
+
+
+def test_cpi_breaches_per_pair_of_bounds(spark):
+    sums = "dt date, promotion_id long, money_collected double, installs long"
+    realized = spark.createDataFrame([(DAY, 7, 6.0, 1), (DAY, 7, 6.0, 2), (NEXT, 7, 5.0, 0), (DAY, None, 1.0, 1)], sums)
+    early = spark.createDataFrame([(DAY, 7, 2.0, 2)], sums)
+    bounds = [("07", DAY, "cpi_updater", 2.0, 4.0), ("7", DAY, "cpi_updater", 2.0, 4.0), ("7", DAY, "cpi_updater", None, 3.0),
+              ("7", DAY, "CPI_updater", 9.0, 9.0), ("7", NEXT, "cpi_updater", 1.0, 2.0)]
+    automation = spark.createDataFrame(bounds, "promotion_id string, ds date, strategy string, min_cpi double, max_cpi double")
+    got = {tuple(r) for r in dashboards.cpi_bound_breaches(realized, early, automation, DAY).collect()}
+    assert got == {
+        (DAY, 7, 2.0, 4.0, 1.0, 4.0, True, False, False, False),
+        (DAY, 7, None, 3.0, 1.0, 4.0, None, False, None, True),
+        (NEXT, 7, 1.0, 2.0, None, 0.0, None, None, None, None),
+    }
