@@ -145,38 +145,38 @@ class BlockField:
         longest = max((len(labels) for _, labels in pages), default=0)
         active = [(p, t, self._index[f]) for p, (rows, _) in enumerate(pages) for t, row in enumerate(rows) for f in row]
         page, place, feature = np.array(active, dtype=np.int64).reshape(-1, 3).T
-        there, truth = np.zeros((len(pages), longest), bool), np.zeros((len(pages), longest), np.int64)
+        there, truth = np.zeros((longest, len(pages)), bool), np.zeros((longest, len(pages)), np.int64)
         for p, (_, labels) in enumerate(pages):
-            there[p, : len(labels)], truth[p, : len(labels)] = True, labels
+            there[: len(labels), p], truth[: len(labels), p] = True, labels
         squares = [np.full(self._weights.shape, 1e-8), np.full((2, 2), 1e-8)]
+        cell = place * len(pages) + page
         wanted = np.eye(2)[truth] * there[..., None]
+        moved = np.einsum("tpi,tpj->ij", wanted[:-1], wanted[1:])
         for _ in range(steps if pages else 0):
-            scores = np.zeros((*there.shape, 2))
-            np.add.at(scores, (page, place), self._weights[feature])
+            scores = np.stack([np.bincount(cell, w[feature], there.size) for w in self._weights.T], axis=1).reshape(*there.shape, 2)
             near, pairs = self._marginals(scores, there)
-            miss = wanted - near
-            slopes = np.zeros_like(self._weights)
-            np.add.at(slopes, feature, miss[page, place])
-            both = there[:, 1:, None, None] * wanted[:, :-1, :, None] * wanted[:, 1:, None, :]
-            for weights, slope, square in ((self._weights, slopes, squares[0]), (self._moves, (both - pairs).sum((0, 1)), squares[1])):
+            miss = (wanted - near).reshape(-1, 2)
+            slopes = np.stack([np.bincount(feature, m[cell], len(self._index)) for m in miss.T], axis=1)
+            for weights, slope, square in ((self._weights, slopes, squares[0]), (self._moves, moved - pairs, squares[1])):
                 slope = slope / len(pages) - decay * weights
                 square += slope**2
                 weights += rate * slope / np.sqrt(square)
 
     def _marginals(self, scores: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probabilities of each label and of each pair of neighbouring labels."""
-        ahead, behind = scores.copy(), np.zeros_like(scores)
-        n = scores.shape[1]
-        for t in range(1, n):
-            ahead[:, t] += np.logaddexp.reduce(ahead[:, t - 1, :, None] + self._moves, axis=1)
-        for t in range(n - 2, -1, -1):
-            reach = np.logaddexp.reduce(self._moves + (scores + behind)[:, t + 1, None, :], axis=2)
-            behind[:, t] = np.where(there[:, t + 1, None], reach, 0)
-        joint = ahead + behind
-        total = np.logaddexp.reduce(joint, axis=2)
-        near = np.exp(joint - total[..., None]) * there[..., None]
-        pairs = ahead[:, :-1, :, None] + self._moves + (scores + behind)[:, 1:, None, :] - total[:, 1:, None, None]
-        return near, np.exp(np.where(there[:, 1:, None, None], pairs, -np.inf))
+        """The probability of each label at each place of each page, and how often each pair of neighbouring labels is expected."""
+        factors, moves = np.exp(scores - scores.max(axis=2, keepdims=True)), np.exp(self._moves - self._moves.max())
+        ahead, behind = factors.copy(), np.ones_like(factors)
+        for t in range(1, len(there)):
+            ahead[t] *= ahead[t - 1] @ moves
+            ahead[t] /= ahead[t].sum(axis=1, keepdims=True)
+        for t in range(len(there) - 2, -1, -1):
+            reach = (factors[t + 1] * behind[t + 1]) @ moves.T
+            behind[t] = np.where(there[t + 1, :, None], reach / reach.sum(axis=1, keepdims=True), 1)
+        near = ahead * behind
+        after = factors[1:] * behind[1:]
+        total = np.einsum("tpi,ij,tpj->tp", ahead[:-1], moves, after, optimize=True)
+        pairs = np.einsum("tpi,tpj->ij", ahead[:-1] * (there[1:] / total)[..., None], after) * moves
+        return near / near.sum(axis=2, keepdims=True) * there[..., None], pairs
 
     def decode(self, rows: list[list[str]]) -> list[int]:
         """The likeliest labels of a page's blocks, by Viterbi's method."""
@@ -200,8 +200,10 @@ def learn_pages(pages: DataFrame, sample: int = 300) -> BlockField:
     Each page is seen twice, once without that name, so the model also knows
     articles by what is around them and in them.
     """
-    marked = pages.select("html").filter(F.col("html").rlike(r"(?i)<(article|main)\b")).distinct()
-    rows = marked.orderBy(F.xxhash64("html")).limit(sample).collect()
+    # Only hashes are shuffled; of each chosen page, one copy is fetched.
+    hashed = pages.select("html", F.xxhash64("html").alias("page_hash")).filter(F.col("html").rlike(r"(?i)<(article|main)\b"))
+    chosen = [row.page_hash for row in hashed.select("page_hash").distinct().orderBy("page_hash").limit(sample).collect()]
+    rows = hashed.filter(F.col("page_hash").isin(chosen)).groupBy("page_hash").agg(F.min("html").alias("html")).orderBy("page_hash").collect()
     seen = []
     for html in [*EXAMPLES * 10, *(row.html for row in rows)]:
         blocks = page_blocks(html)[:400]
