@@ -48,13 +48,31 @@ def _ranges(hashes: np.ndarray, offsets: np.ndarray, level: np.ndarray, percent:
     return mix(content + mix(place + np.uint64(1)))[named].view(np.int64), of[named]
 
 
+def _sketches(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each set a bitmap, about as many bits as shingles; a bit tells whether an odd number of shingles fall on it.
+
+    Two bitmaps differ in no more bits than their sets differ in shingles. The
+    number of bits is a power of two, so halves can be folded onto each other.
+    """
+    sizes = np.diff(offsets)
+    bits = np.int64(1) << np.ceil(np.log2(np.maximum(sizes, 8))).astype(np.int64)
+    base = np.concatenate([[0], np.cumsum(bits)])
+    places = np.repeat(base[:-1], sizes) + (hashes & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(places, minlength=base[-1]) & 1).astype(np.uint8)
+    data = np.packbits(odd, bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((base // 8).astype(np.int32)), pa.py_buffer(data)])
+
+
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, offsets = shingle_sets(part.column("text"), width)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("row_key"), pa.array(np.diff(offsets)), pa.array(_set_ids(hashes, offsets))],
-                ["doc_id", "row_key", "n_shingles", "set_id"],
+                [
+                    part.column("doc_id"), part.column("row_key"), pa.array(np.diff(offsets)),
+                    pa.array(_set_ids(hashes, offsets)), _sketches(hashes, offsets),
+                ],
+                ["doc_id", "row_key", "n_shingles", "set_id", "sketch"],
             )
 
     return run
@@ -80,6 +98,25 @@ def _index(width: int, percent: int):
     return run
 
 
+def _screen(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in groups(batches, "unit_id"):
+            ids, sizes = unit.column("set_id").to_numpy(), unit.column("n_shingles").to_numpy()
+            sketches = [np.frombuffer(s, dtype=np.uint8) for s in unit.column("sketch").to_pylist()]
+            width = min(map(len, sketches))
+            folded = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
+            both = np.zeros((len(ids), len(ids)), dtype=np.int64)
+            for start in range(0, width, 1024):
+                held = np.unpackbits(folded[:, start : start + 1024], axis=1).astype(np.float32)
+                both += np.rint(held @ held.T).astype(np.int64)
+            own = both.diagonal()
+            apart = np.maximum(own[:, None] + own[None, :] - 2 * both, abs(sizes[:, None] - sizes[None, :]))
+            possible = (100 + percent) * apart <= (100 - percent) * (sizes[:, None] + sizes[None, :])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least_reachable(possible, ids))], ["a", "b"])
+
+    return run
+
+
 def _compare(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in groups(batches, "unit_id"):
@@ -117,14 +154,14 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90, block:
       order, more than two linked sets can differ in. Sets are listed under the
       content of each block, so all sets that differ in a block are skipped at
       once, and linked sets share a list at least once.
-    * Sets that share lists form families. A family's members are compared
+    * Within a list, small bitmaps of the sets give the least number of shingles
+      in which two sets differ. Pairs with too many, such as texts that only share a
+      passage, are not linked; the bound never parts a linked pair. Lists
+      with the same members are screened once.
+    * Sets joined by the links that are left form families. A family's members are compared
       together: shingles that all of them hold are counted once, and each
       pair's overlap is that answer plus the few shingles in which members vary.
-    * A large family is compared in pairs of blocks of ``block`` sets.
-
-    The lower ``percent``, the shorter the blocks of shingles, and the more sets meet
-    that only share a passage: at 80 families can take in much of a corpus that
-    repeats passages, and comparing them costs accordingly.
+    * A large list or family is compared in pairs of blocks of ``block`` sets.
 
     ``docs`` needs doc_id and text. Returns, per row, doc_id, n_shingles (size
     of the set) and component_id (smallest doc_id reachable over links, itself
@@ -136,10 +173,23 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90, block:
     if not 67 <= percent <= 100:
         raise ValueError("percent must lie between 67 and 100: linked sets must be in neighbouring size classes")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    sets = docs.mapInArrow(_describe(width), "doc_id long, row_key long, n_shingles long, set_id long").checkpoint()
+    sets = docs.mapInArrow(_describe(width), "doc_id long, row_key long, n_shingles long, set_id long, sketch binary").checkpoint()
     lists = docs.mapInArrow(_index(width, percent), "content long, set_id long")
-    leader = F.min("set_id").over(Window.partitionBy("content"))
-    met = connected_components(lists.select("set_id", leader.alias("leader")).filter("set_id <> leader").toDF("a", "b"))
+    members = Window.partitionBy("content")
+    lists = (
+        lists.select(
+            "set_id", F.min("set_id").over(members).alias("low"), F.max("set_id").over(members).alias("high"),
+            F.sum(F.shiftrightunsigned(F.xxhash64("set_id"), 24)).over(members).alias("total"),
+        )
+        .filter("low <> high").select(F.xxhash64("low", "high", "total").alias("list_id"), "set_id").distinct().checkpoint()
+    )
+    sketches = sets.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
+    met = connected_components(
+        in_blocks(lists, ["list_id"], "set_id", block).join(sketches, "set_id")
+        .select(F.xxhash64("list_id", "unit").alias("unit_id"), "set_id", "n_shingles", "sketch")
+        .repartition("unit_id").sortWithinPartitions("unit_id")
+        .mapInArrow(_screen(percent), "a long, b long")
+    )
 
     one_each = (
         sets.join(met.withColumnRenamed("node", "set_id"), "set_id")

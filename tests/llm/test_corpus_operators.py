@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 import brute
 
+import corpus_pipeline
 from maturecast.llm import near_copies, near_vectors, packing, quality, repeated_passages, source_mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row_key string"
@@ -72,6 +73,14 @@ def test_one_document_of_each_group_stays(odd):
     assert near_copies.drop_near_copies(odd).columns == odd.columns
 
 
+def test_pipeline_drops_copies_with_two_changed_words(spark):
+    """Made-up texts: of 100 words two differ, so 81 % of the five-word shingles agree but only 88 % of the three-word ones."""
+    words = [f"w{i}" for i in range(100)]
+    changed = ["x" if i in (30, 60) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "another text")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.deduplicate(spark, docs, "").collect()) == [1, 3]
+
+
 def test_repeated_passages(docs):
     found = repeated_passages.without_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256))
     assert sorted(map(tuple, found.collect()), key=str) == brute.repeated_passages(pairs(docs))
