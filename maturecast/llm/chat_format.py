@@ -118,12 +118,14 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
     ``conversations`` has conv_id, turn, role and text. Returns conv_id, n_turns,
     turns_sha256 (role, newline, text and newline of each turn), loss_chars, loss_sha256 and
-    formatted_chars, all read back from the formatted conversation.
+    formatted_chars, all read back from the formatted conversation. Every row is a turn of
+    its own: rows without a turn number come first, and rows that share one follow each other by role and text.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn")
-    threads = conversations.select(
-        F.col("conv_id").alias("tree"), F.col("turn").cast("long").alias("message"),
-        F.lag(F.col("turn").cast("long")).over(order).alias("parent"), "role", "text", F.lit(1.0).alias("score"),
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    numbered = conversations.withColumn("message", F.row_number().over(order).cast("long"))
+    threads = numbered.select(
+        F.col("conv_id").alias("tree"), "message", F.when(F.col("message") > 1, F.col("message") - 1).alias("parent"),
+        "role", "text", F.lit(1.0).alias("score"),
     )
     chats = format_chats(threads)
     turns, learned = read_turns(F.col("formatted")), read_loss(F.col("formatted"), F.col("loss"))

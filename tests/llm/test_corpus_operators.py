@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import sys
 import zlib
@@ -16,7 +17,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 import brute
 
 import corpus_pipeline
-from maturecast.llm import near_copies, near_vectors, packing, quality, repeated_passages, source_mix
+from maturecast.llm import chat_format, near_copies, near_vectors, packing, quality, repeated_passages, source_mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row_key string"
 
@@ -81,6 +82,14 @@ def test_pipeline_drops_copies_with_two_changed_words(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.deduplicate(spark, docs, "").collect()) == [1, 3]
 
 
+def test_every_turn_of_a_conversation_is_formatted(spark):
+    """Made-up turns: two share a number and two have none."""
+    rows = [("c", 1, "user", "one"), ("c", 1, "assistant", "two"), ("c", 2, "assistant", "three"), ("c", None, "user", "four"), ("c", None, "user", "five")]
+    found = chat_format.chat_digests(spark.createDataFrame(rows, "conv_id string, turn int, role string, text string")).collect()
+    spoken = "user\nfive\nuser\nfour\nassistant\ntwo\nuser\none\nassistant\nthree\n"
+    assert [(r.n_turns, r.turns_sha256, r.loss_chars) for r in found] == [(5, hashlib.sha256(spoken.encode()).hexdigest(), 8)]
+
+
 def test_repeated_passages(docs):
     found = repeated_passages.without_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256))
     assert sorted(map(tuple, found.collect()), key=str) == brute.repeated_passages(pairs(docs))
