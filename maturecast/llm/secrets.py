@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from math import log, sqrt
@@ -138,46 +140,74 @@ class Formats(NamedTuple):
         return self.secret.score(form) - self.other.score(form) > self.margin
 
 
+_SMALL, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+_MIXED = _SMALL + _SMALL.upper() + _DIGITS
+#: Prefix, characters and length of the random part of common access keys and tokens.
+_COMMON = [
+    ("", _MIXED + "+/", 40), ("", _MIXED, 32), ("", _MIXED, 24), ("", _SMALL + _DIGITS, 32), ("ghp_", _MIXED, 36),
+    ("sk-", _MIXED, 48), ("AIza", _MIXED + "_-", 35), ("sk_live_", _MIXED, 24), ("", _SMALL.upper() + _DIGITS, 32),
+]
+_WORDS = """account address archive average backup batch branch budget build campaign category chapter config country customer data
+default delivery detail document download error event example export feature file final folder forecast global group history image
+import index invoice item january language library line local main market message method model month network note number october
+order output page payment picture policy product project quality query region release report request result sample schedule
+section server service session source stage static status summary system table target test thread total update upload user value
+version video window year""".split()
+
+
+def common_credentials(each: int = 40) -> list[str]:
+    """Made-up credentials in common formats, the same in every call."""
+    dice = random.Random(1)
+    return [prefix + "".join(dice.choices(signs, k=length)) for _ in range(each) for prefix, signs, length in _COMMON]
+
+
+def ordinary_strings(count: int = 600) -> list[str]:
+    """Made-up harmless strings of words and numbers: paths, file names, identifiers, dates and UUIDs; the same in every call."""
+    dice = random.Random(2)
+    number = lambda: str(dice.randrange(10 ** dice.randint(1, 8)))
+    made = []
+    while len(made) < count:
+        words = dice.choices(_WORDS, k=dice.randint(2, 5))
+        day = f"20{dice.randrange(30):02}-{dice.randint(1, 12):02}-{dice.randint(1, 28):02}"
+        parts = [*words, dice.choice([number(), day, day.replace("-", "")])]
+        made += [
+            "/".join(parts), "_".join(parts), "-".join(parts), "_".join(parts).upper(),
+            words[0] + "".join(w.capitalize() for w in words[1:]) + number(), str(uuid.UUID(int=dice.getrandbits(128), version=4)),
+        ]
+    return made[:count]
+
+
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches):
-        rows = set()
-        for text in part.column("text").to_pylist():
-            known = known_secrets(text or "")
-            rows |= {(found.value, True) for found in known if len(found.value) >= 16}
-            rows |= {(c.value, False) for c in candidates(text or "") if not any(c.start < k.end and k.start < c.end for k in known)}
-        yield pa.RecordBatch.from_pylist([{"value": v, "secret": s} for v, s in rows], pa.schema([("value", pa.string()), ("secret", pa.bool_())]))
+        values = {found.value for text in part.column("text").to_pylist() for found in known_secrets(text or "") if len(found.value) >= 16}
+        yield pa.RecordBatch.from_arrays([pa.array(sorted(values), pa.string())], ["value"])
 
 
-def learn_formats(docs: DataFrame, sample: int = 1000) -> Formats | None:
-    """Infer the formats of credentials from those that the patterns label in ``docs``.
+def learn_formats(docs: DataFrame, sample: int = 1000) -> Formats:
+    """Infer the formats of credentials from common ones and from those that the patterns label in ``docs``.
 
-    The automata are fitted on at most ``sample`` distinct credentials and as many
-    other strings, the first by hash. Half of the credentials fit the automaton and
-    the rest set the margin: one in a hundred of them may fall below it, but never
-    under 0.5 a symbol. None if fewer than 50 credentials are known.
+    At most ``sample`` distinct credentials of ``docs`` are used, the first by
+    hash. The other automaton is fitted on strings known to be harmless, never on
+    strings of ``docs`` that are still to be judged. Half of the credentials fit
+    the automaton and the rest set the margin: one in a hundred of them may fall
+    below it, but never under 0.5 a symbol.
     """
-    rows = docs.select("text").mapInArrow(_labelled, "value string, secret boolean")
-    secret, other = (
-        [symbols(row.value) for row in rows.filter(F.col("secret") == kind).distinct().orderBy(F.xxhash64("value"), "value").limit(sample).collect()]
-        for kind in (True, False)
-    )
-    if len(secret) < 50:
-        return None
-    model, rest = Automaton(secret[::2]), Automaton(other or ["z"])
+    found = docs.select("text").mapInArrow(_labelled, "value string").distinct().orderBy(F.xxhash64("value"), "value").limit(sample)
+    secret = [symbols(value) for value in [*common_credentials(), *(row.value for row in found.collect())]]
+    model, rest = Automaton(secret[::2]), Automaton([symbols(value) for value in ordinary_strings()])
     ahead = sorted(model.score(s) - rest.score(s) for s in secret[1::2])
     return Formats(model, rest, max(0.5, ahead[len(ahead) // 100]))
 
 
-def _scan(formats: Formats | None, kept: list[str]):
+def _scan(formats: Formats, kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             spans = []
             for text in part.column("text").to_pylist():
                 known = known_secrets(text or "")
-                if formats:
-                    known += [
-                        c for c in candidates(text or "") if not any(c.start < k.end and k.start < c.end for k in known) and formats.match(c.value)
-                    ]
+                known += [
+                    c for c in candidates(text or "") if not any(c.start < k.end and k.start < c.end for k in known) and formats.match(c.value)
+                ]
                 spans.append([{"start": f.start, "kind": f.kind, "end": f.end} for f in sorted(known)])
             kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(spans, kind)], [*kept, "spans"])
@@ -188,7 +218,7 @@ def _scan(formats: Formats | None, kept: list[str]):
 def find_secrets(docs: DataFrame, sample: int = 1000, keep: list[str] | None = None) -> DataFrame:
     """Find credentials in every text of ``docs``.
 
-    Known patterns label credentials. Their formats are learned as a probabilistic
+    Known patterns label credentials. Their formats and common ones are learned as a probabilistic
     automaton, and every other long string is compared with it and with an automaton
     of ordinary strings; those clearly nearer to the first are added.
 

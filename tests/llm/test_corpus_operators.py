@@ -17,7 +17,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 import brute
 
 import corpus_pipeline
-from maturecast.llm import chat_format, near_copies, near_vectors, packing, quality, repeated_passages, source_mix
+from maturecast.llm import chat_format, near_copies, near_vectors, packing, quality, repeated_passages, secrets, source_mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row_key string"
 
@@ -90,6 +90,16 @@ def test_every_turn_of_a_conversation_is_formatted(spark):
     assert [(r.n_turns, r.turns_sha256, r.loss_chars) for r in found] == [(5, hashlib.sha256(spoken.encode()).hexdigest(), 8)]
 
 
+def test_keys_without_a_keyword_are_found_in_a_small_table(spark):
+    """Made-up keys and harmless strings, in a table without any credential that the patterns know."""
+    dice = random.Random(11)
+    keys = ["".join(dice.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=40)) for _ in range(20)]
+    harmless = ["reports/2021/quarterly_summary_3", "customer_address_line_2", "meeting-notes-2023-04-17", "parseHeaderVersion2"]
+    docs = spark.createDataFrame([(i, f"see {value} here") for i, value in enumerate([*keys, *harmless])], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in secrets.find_secrets(docs).collect()}
+    assert found == {i: [(4, 44)] if i < len(keys) else [] for i in range(len(keys) + len(harmless))}
+
+
 def test_repeated_passages(docs):
     found = repeated_passages.without_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256))
     assert sorted(map(tuple, found.collect()), key=str) == brute.repeated_passages(pairs(docs))
