@@ -30,11 +30,6 @@ def local_date(epoch_seconds: Column | str, zone: str = STAGE_ZONE) -> Column:
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall))
 
 
-def offset_date(day: Column | str, n: int) -> Column:
-    """``day`` plus ``n`` days (minus when negative)."""
-    return F.date_add(_col(day), n)
-
-
 def weekday_name(day: Column | str) -> Column:
     """Full English weekday name ('Saturday')."""
     return F.date_format(_col(day), "EEEE")

@@ -1,8 +1,8 @@
 """Runnable jobs: each reads the source tables under a location and returns one report table.
 
 Every job takes ``(spark, source_dir)`` plus keyword options. ``as_of``
-defaults to the newest activity day of the realized fact; jobs that write
-tables put them under ``output`` or, by default, under the shared folder the
+defaults to the session's ``spark.maturecast.asOf`` or else to the newest day of the
+tables that the job reads; jobs that write tables put them under ``output`` or, by default, under the shared folder the
 cluster names in ``spark.checkpoint.dir``.
 """
 
@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maturecast.config import EXCLUDED_STRATEGIES, FITTED_SEGMENTS, ForecastConfig
-from maturecast.plans import dashboards, dimensions, forecasts, monitoring, performance, reports, runs, series
-from maturecast.plans.performance_sql import PERFORMANCE_TABLE_SQL
+from maturecast.plans import dashboards, dimensions, forecasts, monitoring, performance, performance_sql, reports, runs, series
 from maturecast.plans.report import DailyReport
 from maturecast.sources import ingest
 from maturecast.sources.schemas import SOURCE_TABLES
@@ -36,9 +35,15 @@ from maturecast.streaming.realized_merge import merge_realized_files, read_reali
 As_of = datetime.date | str | None
 
 
-def _report(spark: SparkSession, source_dir: str, as_of: As_of) -> DailyReport:
+#: Tables other than the realized fact whose newest day is the default reporting day of jobs that read them.
+SNAPSHOT_DAYS = ("dsp_hourly_impression_enhanced_v2", "dt")
+PROMOTION_DAYS = ("daily_promotion", "ds")
+ACCOUNT_DAYS = ("sfdc_accounts_users", "dt")
+
+
+def _report(spark: SparkSession, source_dir: str, as_of: As_of, days: tuple[str, str] = ("daily_uber_aggr", "dt")) -> DailyReport:
     sources = SourceTables(spark, source_dir)
-    return DailyReport(sources, ForecastConfig(as_of=resolve_as_of(sources, as_of)))
+    return DailyReport(sources, ForecastConfig(as_of=resolve_as_of(sources, as_of, *days)))
 
 
 # Rollups.
@@ -51,7 +56,7 @@ def realized_rollup(spark: SparkSession, source_dir: str, as_of: As_of = None) -
 
 def early_rollup(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """Hour-22 same-day snapshot measures per day and the thirteen early attributes."""
-    return _report(spark, source_dir, as_of).early
+    return _report(spark, source_dir, as_of, SNAPSHOT_DAYS).early
 
 
 def mean_overbid(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,18 +69,18 @@ def mean_overbid(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def recent_stages(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """Distinct recent stage records of active, non-volume promotions (Los Angeles stage dates)."""
-    r = _report(spark, source_dir, as_of)
+    r = _report(spark, source_dir, as_of, PROMOTION_DAYS)
     return dimensions.recent_stages(r.t("daily_promotion"), r.cfg)
 
 
 def new_launches(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """Promotions whose stage began within the 45 days before as_of, with first stage and date."""
-    return _report(spark, source_dir, as_of).new_launches
+    return _report(spark, source_dir, as_of, PROMOTION_DAYS).new_launches
 
 
 def app_companies(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """Each app's company and region from the account snapshot two days before as_of."""
-    r = _report(spark, source_dir, as_of)
+    r = _report(spark, source_dir, as_of, ACCOUNT_DAYS)
     return dimensions.app_companies(r.t("app"), r.t("company"), r.t("sfdc_accounts_users"), r.cfg)
 
 
@@ -93,7 +98,7 @@ def promotion_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def promotion_dimension(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """One row per promotion with label, campaign, owners, company, region and new-launch flag."""
-    return _report(spark, source_dir, as_of).dimension
+    return _report(spark, source_dir, as_of, PROMOTION_DAYS).dimension
 
 
 def daily_settings(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
@@ -137,10 +142,10 @@ def performance_table(spark: SparkSession, source_dir: str, as_of: As_of = None)
 
 
 def performance_table_sql(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
-    """The performance table as one parameterised SQL statement over a view of the joined source tables."""
+    """The performance table as one parameterised SQL statement over the source tables, registered as views."""
     r = _report(spark, source_dir, as_of)
-    performance.joined_rows(r.realized, r.early, r.row_settings, r.dimension).createOrReplaceTempView("joined_rows")
-    return sql_query(spark, PERFORMANCE_TABLE_SQL, {"first_day": r.cfg.days_before(r.cfg.lookback)})
+    r.sources.register_views(performance_sql.SOURCE_VIEWS)
+    return sql_query(spark, performance_sql.PERFORMANCE_TABLE_SQL, performance_sql.parameters(r.cfg))
 
 
 def promotion_day_early_totals(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
@@ -280,7 +285,7 @@ def net_model_fit_summary(spark: SparkSession, source_dir: str, as_of: As_of = N
 
 def forecast_iap_sparse_cv(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """Overall day-3 IAP from the early measures by a lasso tuned with six-fold cross-validation."""
-    return forecasts.iap_sparse_cv(_report(spark, source_dir, as_of).overall_split_series).drop("segment")
+    return forecasts.iap_sparse_cv(_report(spark, source_dir, as_of).overall_split_series)
 
 
 # Report series.
@@ -392,7 +397,7 @@ def approx_active_promotions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cpi_quantiles(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """Approximate median and 90th percentile of hour-22 cost per install across grains, per day."""
-    return monitoring.cpi_quantiles(_report(spark, source_dir, as_of).early)
+    return monitoring.cpi_quantiles(_report(spark, source_dir, as_of, SNAPSHOT_DAYS).early)
 
 
 # Performance dashboards.
@@ -418,15 +423,13 @@ def owner_daily_performance(spark: SparkSession, source_dir: str, as_of: As_of =
 def budget_pacing(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """Realized spend of each promotion-day against its padded daily budget."""
     r = _report(spark, source_dir, as_of)
-    budgets = dimensions.daily_budget_lookup(r.promotion_days, r.t("daily_shared_budget"), r.cfg.lookback_start)
-    return dashboards.budget_pacing(r.realized, budgets)
+    return dashboards.budget_pacing(r.realized, r.t("daily_shared_budget"), r.cfg.lookback_start)
 
 
 def roas_goal_attainment(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
     """Realized day-7 ROAS of each promotion-day against its goal."""
     r = _report(spark, source_dir, as_of)
-    budgets = dimensions.daily_budget_lookup(r.promotion_days, r.t("daily_shared_budget"), r.cfg.lookback_start)
-    return dashboards.roas_goal_attainment(r.realized, budgets)
+    return dashboards.roas_goal_attainment(r.realized, r.t("daily_shared_budget"), r.cfg.lookback_start)
 
 
 def margin_target_attainment(spark: SparkSession, source_dir: str, as_of: As_of = None) -> DataFrame:
@@ -490,7 +493,7 @@ def streaming_early_rollup(
 ) -> DataFrame:
     """Bring the streamed early rollup up to date with the snapshot files and return it."""
     sources = SourceTables(spark, source_dir)
-    cfg = ForecastConfig(as_of=resolve_as_of(sources, as_of))
+    cfg = ForecastConfig(as_of=resolve_as_of(sources, as_of, *SNAPSHOT_DAYS))
     folder = output or job_folder(spark, "streaming_early_rollup", source_dir)
     source = table_path(source_dir, "dsp_hourly_impression_enhanced_v2")
     run_early_rollup_stream(spark, source, f"{folder}/rollup", f"{folder}/checkpoint", cfg)

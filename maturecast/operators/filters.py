@@ -58,11 +58,6 @@ def cutoff_snapshot(df: DataFrame, hour: int = 22) -> DataFrame:
     return df.filter((safe_int("hour_pst_now") == hour) & (F.col("date_pst_now") == F.col("dt")))
 
 
-def residual_segment(df: DataFrame, column: str, named: Iterable[str]) -> DataFrame:
-    """Rows matching none of the named values; a NULL value counts as none of them."""
-    return df.filter(~F.coalesce(F.col(column).isin(list(named)), F.lit(False)))
-
-
 TRAILING_PRESETS = ("1w", "2w", "1m", "3m", "ytd", "all")
 
 

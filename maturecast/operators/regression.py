@@ -13,11 +13,16 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -208,195 +213,44 @@ def fit_summary(models: DataFrame, by: Sequence[str], features: Sequence[str]) -
     )
 
 
-# Sparse model by cross-validated lasso.
+class SparseFit(NamedTuple):
+    """A lasso with the penalty that cross-validation chose, in the features' own units."""
 
-
-def _lasso_path(x: np.ndarray, y: np.ndarray, alphas: np.ndarray, iters: int = 2000, tol: float = 1e-10) -> np.ndarray:
-    """Coefficients of the lasso on standardised, centred data for each penalty (warm-started).
-
-    Minimises (1 / 2n) |y - Xw|² + alpha |w|_1 by cyclic coordinate descent
-    on the Gram matrix X'X / n and X'y / n, so an update costs one dot
-    product over the features whatever the number of rows. The features are
-    few, so the sweep runs on plain floats, which is cheaper than NumPy calls
-    on arrays this small.
-    """
-    n, k = x.shape
-    gram = ((x.T @ x) / n).tolist()
-    xy = ((x.T @ y) / n).tolist()
-    w = [0.0] * k
-    out = np.zeros((len(alphas), k))
-    for a_i, alpha in enumerate(alphas):
-        alpha = float(alpha)
-        for _ in range(iters):
-            max_step = 0.0
-            for j in range(k):
-                g = gram[j]
-                if g[j] == 0:
-                    continue
-                old = w[j]
-                rho = xy[j] - sum(g[i] * w[i] for i in range(k)) + g[j] * old
-                if rho > alpha:
-                    new = (rho - alpha) / g[j]
-                elif rho < -alpha:
-                    new = (rho + alpha) / g[j]
-                else:
-                    new = 0.0
-                if new != old:
-                    w[j] = new
-                    max_step = max(max_step, abs(new - old))
-            if max_step < tol:
-                break
-        out[a_i] = w
-    return out
-
-
-def _standardise(x: np.ndarray):
-    mean = x.mean(axis=0)
-    scale = x.std(axis=0)
-    scale[scale == 0] = 1.0
-    return mean, scale
-
-
-def _penalty_grid(x: np.ndarray, y: np.ndarray, n_alphas: int) -> np.ndarray:
-    """Penalties from the smallest that zeroes every coefficient down to 1e-4 of it, on a log scale."""
-    n = x.shape[0]
-    mean, scale = _standardise(x)
-    xs = (x - mean) / scale
-    yc = y - y.mean()
-    alpha_max = np.max(np.abs(xs.T @ yc)) / n if n else 0.0
-    if alpha_max <= 0:
-        return np.array([0.0])
-    return alpha_max * np.logspace(0, -4, n_alphas)
-
-
-def _fold_bounds(n: int, folds: int) -> np.ndarray:
-    return np.linspace(0, n, min(folds, n) + 1).astype(int) if n else np.array([0])
-
-
-def lasso_fold_errors(x: np.ndarray, y: np.ndarray, fold: int, folds: int = 6, n_alphas: int = 60) -> np.ndarray | None:
-    """Mean squared validation error per penalty of one contiguous fold.
-
-    Rows are in time order; the fold holds out one consecutive block and
-    fits on the rest. None when the fold is empty or leaves fewer than two
-    training rows.
-    """
-    n = x.shape[0]
-    bounds = _fold_bounds(n, folds)
-    if fold >= len(bounds) - 1:
-        return None
-    lo, hi = bounds[fold], bounds[fold + 1]
-    if hi <= lo or n - (hi - lo) < 2:
-        return None
-    alphas = _penalty_grid(x, y, n_alphas)
-    mask = np.ones(n, dtype=bool)
-    mask[lo:hi] = False
-    xt, yt = x[mask], y[mask]
-    m_t, s_t = _standardise(xt)
-    path = _lasso_path((xt - m_t) / s_t, yt - yt.mean(), alphas)
-    xv = (x[~mask] - m_t) / s_t
-    pred = yt.mean() + xv @ path.T
-    return ((pred - y[~mask][:, None]) ** 2).mean(axis=0)
-
-
-def lasso_select(x: np.ndarray, y: np.ndarray, fold_errors: Sequence[np.ndarray | None], n_alphas: int = 60) -> dict:
-    """Pick the penalty with the least summed fold error and fit it on all rows.
-
-    ``fold_errors`` are :func:`lasso_fold_errors` results in fold order.
-    Returns the chosen penalty, its mean validation error, intercept and
-    coefficients in the original feature scale.
-    """
-    n = x.shape[0]
-    mean, scale = _standardise(x)
-    xs = (x - mean) / scale
-    yc = y - y.mean()
-    alphas = _penalty_grid(x, y, n_alphas)
-    errors = np.zeros(len(alphas))
-    used = 0
-    for e in fold_errors:
-        if e is None:
-            continue
-        errors += e
-        used += 1
-    best = int(np.argmin(errors)) if used else len(alphas) - 1
-    w_std = _lasso_path(xs, yc, alphas[: best + 1])[-1]
-    coef = w_std / scale
-    intercept = float(y.mean() - mean @ coef) if n else 0.0
-    return {
-        "alpha": float(alphas[best]),
-        "cv_mse": float(errors[best] / used) if used else float("nan"),
-        "intercept": intercept,
-        "coefficients": [float(v) for v in coef],
-        "nonzero": int(np.count_nonzero(w_std)),
-    }
-
-
-def lasso_cv(x: np.ndarray, y: np.ndarray, folds: int = 6, n_alphas: int = 60) -> dict:
-    """Lasso with intercept whose penalty is chosen by contiguous k-fold cross-validation.
-
-    Folds are consecutive blocks of rows (rows are in time order), so each
-    fold validates on a stretch of days unseen in its training.
-    """
-    errors = [lasso_fold_errors(x, y, f, folds, n_alphas) for f in range(len(_fold_bounds(x.shape[0], folds)) - 1)]
-    return lasso_select(x, y, errors, n_alphas)
+    intercept: float
+    coefficients: list[float]
+    penalty: float
+    cv_mse: float
 
 
 def fit_lasso_cv(
-    train: DataFrame, by: Sequence[str], features: Sequence[str], target: str, folds: int = 6, order: str = "dt"
-) -> DataFrame:
-    """Cross-validated lasso per group (rows in ``order`` define contiguous folds).
-
-    Each (group, fold) pair is its own task, so the folds of a group run in
-    parallel; a second grouped step sums their errors in fold order, picks
-    the penalty and fits it on the whole group. Every row is copied once per
-    fold, and a group is one row per day of its series.
+    train: DataFrame, features: Sequence[str], target: str, order: str = "dt", folds: int = 6, penalties: int = 12
+) -> SparseFit | None:
+    """Lasso with intercept over one daily series, its penalty chosen by cross-validation.
+
+    Folds are consecutive stretches of ``order``, so each is predicted from days
+    around it and not from its neighbours alone. ``penalties`` values are
+    tried, from the smallest that leaves no feature down to a ten-thousandth of it.
+    With fewer days than folds each day is a fold; a series of fewer than two
+    days has no fit. Spark ML solves each fit from one pass over its rows.
     """
-    by = list(by)
-    features = list(features)
-    data = train.select(*by, order, *[F.col(f).cast("double").alias(f) for f in features], F.col(target).cast("double").alias(target))
-    by_fields = [data.schema[c] for c in by]
-    fold_schema = StructType(
-        by_fields + [StructField("_fold", IntegerType()), StructField("_errors", ArrayType(DoubleType()))]
-    )
-    schema = StructType(
-        by_fields
-        + [
-            StructField("alpha", DoubleType()),
-            StructField("cv_mse", DoubleType()),
-            StructField("intercept", DoubleType()),
-            StructField("coefficients", ArrayType(DoubleType())),
-            StructField("nonzero", IntegerType()),
-        ]
+    data = train.select(order, F.col(target).cast("double").alias("label"), *[F.col(f).cast("double").alias(f) for f in features])
+    pulls = [F.abs(F.covar_pop(f, "label")) / F.nullif(F.stddev_pop(f), F.lit(0.0)) for f in features]
+    days, strongest = data.agg(F.count("*"), F.greatest(*pulls)).first()
+    if days < 2:
+        return None
+    folds = min(folds, days)
+    # The series has one row per day, so numbering its days takes one small task.
+    numbered = data.withColumn("fold", F.ntile(folds).over(Window.orderBy(order)) - 1)
+    rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(numbered).select("features", "label", "fold")
+    lasso = LinearRegression(elasticNetParam=1.0, solver="normal", maxIter=1000, tol=1e-9)
+    scale = [10 ** (-4 * i / max(penalties - 1, 1)) for i in range(penalties)]
+    grid = ParamGridBuilder().addGrid(lasso.regParam, [strongest * x for x in scale] if strongest else [0.0]).build()
+    search = CrossValidator(
+        estimator=lasso, estimatorParamMaps=grid, evaluator=RegressionEvaluator(metricName="mse"), numFolds=folds, foldCol="fold", parallelism=8
     )
-
-    def arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        return pdf[features].to_numpy(dtype=float), pdf[target].to_numpy(dtype=float)
-
-    def fold_errors(pdf: pd.DataFrame) -> pd.DataFrame:
-        fold = int(pdf["_fold"].iloc[0])
-        e = lasso_fold_errors(*arrays(pdf), fold, folds)
-        if e is None:
-            return pd.DataFrame(columns=[f.name for f in fold_schema.fields])
-        row = {c: pdf[c].iloc[0] for c in by}
-        row.update({"_fold": fold, "_errors": [float(v) for v in e]})
-        return pd.DataFrame([row], columns=[f.name for f in fold_schema.fields])
-
-    def select(rows: pd.DataFrame, errs: pd.DataFrame) -> pd.DataFrame:
-        ordered = errs.sort_values("_fold")["_errors"] if len(errs) else []
-        fit = lasso_select(*arrays(rows), [np.asarray(e, dtype=float) for e in ordered])
-        row = {c: rows[c].iloc[0] for c in by}
-        row.update(fit)
-        return pd.DataFrame([row], columns=[f.name for f in schema.fields])
-
-    # Range-partitioning on (group, fold) with an explicit count gives each
-    # fold task its own partition where there are enough, keeps adaptive
-    # execution from merging the tiny partitions back into one task, and
-    # already clusters the rows as the grouping needs, so it adds no shuffle.
-    tasks = data.select("*", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("_fold"))
-    parts = max(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), folds)
-    tasks = tasks.repartitionByRange(parts, *by, "_fold")
-    errors = tasks.groupBy(*by, "_fold").applyInPandas(fold_errors, schema=fold_schema)
-    return data.groupBy(*by).cogroup(errors.groupBy(*by)).applyInPandas(select, schema=schema)
+    found = search.fit(rows)
+    best = found.bestModel
+    return SparseFit(best.intercept, best.coefficients.toArray().tolist(), best.getRegParam(), min(found.avgMetrics))
 
 
 # The per-group solvers travel with each task by value, so executors need

@@ -1,38 +1,13 @@
-"""Window operators: per-partition minimum, first row per key, totals, last day."""
+"""Window operators over daily series."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def partition_min(df: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
-    """Put the partition's smallest ``column`` on all its rows, as ``name``."""
-    return df.withColumn(name, F.min(column).over(Window.partitionBy(*by)))
-
-
-def first_per_key(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key by ``order``.
-
-    Spark plans ``row_number() == 1`` as a group limit, which trims each
-    partition to its local first rows before the shuffle.
-    """
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-
-
-def partition_totals(df: DataFrame, by: Sequence[str], measures: dict[str, str]) -> DataFrame:
-    """Add, for each ``name: measure``, the measure's sum over the partition ``by``.
-
-    All sums share one window specification, so Spark computes them in one
-    Window node after one shuffle and sort.
-    """
-    w = Window.partitionBy(*by)
-    return df.select("*", *[F.sum(m).over(w).alias(name) for name, m in measures.items()])
-
-
 def latest_day(df: DataFrame, by: Sequence[str], day: str = "dt", name: str = "last_dt") -> DataFrame:
     """Put each group's greatest ``day`` on its rows.
 

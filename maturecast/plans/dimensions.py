@@ -246,13 +246,13 @@ def daily_budget_lookup(days: DataFrame, budgets: DataFrame, start: datetime.dat
     """Same-day budgets of type 'daily' for each promotion-day: one row per match, or one NULL row.
 
     Ids compare as integers ('0123' = 123). ``start`` bounds the budget days
-    read, since the promotion-days never reach back further.
+    read, since the promotion-days never reach back further. Further columns of
+    ``days``, such as its totals, are kept.
     """
     b = _daily_budgets(budgets, start)
     out = days.join(b, (days["promotion_id"] == b["_bid"]) & (days["dt"] == b["_bds"]), "left")
     return out.select(
-        "dt",
-        "promotion_id",
+        *days.columns,
         "customer_budget",
         "spend_target",
         "padded_daily_budget",

@@ -136,22 +136,25 @@ def forecast_error_by_split(one_variable: DataFrame, multivariate_net: DataFrame
     )
 
 
-def iap_sparse_cv(split_series: DataFrame, by: Sequence[str] = ("segment",), folds: int = 6) -> DataFrame:
-    """Day-3 IAP from the early measures by a lasso whose penalty six-fold cross-validation picks.
+def iap_sparse_cv(split_series: DataFrame, folds: int = 6) -> DataFrame:
+    """Day-3 IAP of one series from the early measures by a lasso whose penalty cross-validation picks.
 
-    Folds are consecutive stretches of train days. Scores every day.
+    Scores every day; the forecast is NULL if the series has fewer than two train days.
     """
-    models = fit_lasso_cv(split_series.filter(F.col("split") == "train"), by, EARLY_MEASURES, "realized_d3_iap", folds)
-    scored = split_series.join(models, list(by), "left")
-    return scored.select(
-        *by,
+    fit = fit_lasso_cv(split_series.filter(F.col("split") == "train"), EARLY_MEASURES, "realized_d3_iap", folds=folds)
+    if fit is None:
+        forecast, penalty, nonzero, error = F.lit(None), None, None, None
+    else:
+        forecast = F.lit(fit.intercept) + dot(F.array(*map(F.lit, fit.coefficients)), EARLY_MEASURES)
+        penalty, nonzero, error = fit.penalty, sum(c != 0 for c in fit.coefficients), fit.cv_mse
+    return split_series.select(
         "dt",
         "split",
         F.col("realized_d3_iap").cast("double").alias("realized_d3_iap"),
-        (F.col("intercept") + dot(F.col("coefficients"), EARLY_MEASURES)).alias("expected_d3_iap_sparse"),
-        F.col("alpha").alias("penalty"),
-        F.col("nonzero").alias("nonzero_features"),
-        "cv_mse",
+        forecast.cast("double").alias("expected_d3_iap_sparse"),
+        F.lit(penalty).cast("double").alias("penalty"),
+        F.lit(nonzero).cast("int").alias("nonzero_features"),
+        F.lit(error).cast("double").alias("cv_mse"),
     )
 
 
@@ -160,13 +163,14 @@ def spend_alerts(forecasts: DataFrame, by: Sequence[str] = ("promotion_id",), th
 
     ``forecasts`` holds by..., dt, split, realized_spend and expected_spend.
     The RMSE is the group's error on its train days; every day of the group
-    is scored against it. A line through two points fits them exactly, so
-    the RMSE needs at least three train days; ``alert`` is NULL where the
-    group has no such error or no forecast.
+    is scored against it. Intercept and slope are fitted to the same days, so the
+    squared errors are divided by two days less than there are; ``alert`` is
+    NULL where that leaves none or the group has no forecast.
     """
     train = forecasts.filter((F.col("split") == "train") & F.col("expected_spend").isNotNull())
+    freedom = F.greatest(F.col("days") - 2, F.lit(0))
     rmse = forecast_rmse(train, by, "realized_spend", "expected_spend").select(
-        *by, F.when(F.col("days") >= 3, F.col("rmse")).alias("train_rmse")
+        *by, (F.col("rmse") * F.sqrt(F.try_divide(F.col("days"), freedom))).alias("train_rmse")
     )
     scored = forecasts.join(rmse, list(by), "left")
     residual = F.col("realized_spend") - F.col("expected_spend")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maturecast.config import ForecastConfig
-from maturecast.functions.scalars import cost_per_install, safe_int, spend_capacity, weekday_name
+from maturecast.functions.scalars import cost_per_install, net_revenue, safe_int, spend_capacity, weekday_name
 from maturecast.operators.filters import cutoff_snapshot, exclude_dates, exclude_values, lookback
 
 GRAIN_KEYS = ("dt", "promotion_id", "model_strategy", "adexchange", "model_version")
@@ -61,7 +61,7 @@ def realized_rollup(fact: DataFrame, cfg: ForecastConfig) -> DataFrame:
         F.sum("installs").alias("installs"),
         F.sum(F.col("money_paid") / 1000).alias("money_paid"),
         F.sum("money_collected").alias("money_collected"),
-        (F.sum("money_collected") - F.sum(F.col("money_paid") / 1000)).alias("net"),
+        net_revenue("money_collected", "money_paid").alias("net"),
         F.sum("d1_iap_revenue").alias("d1_iap"),
         F.sum("d3_iap_revenue").alias("d3_iap"),
         F.sum("d7_iap_revenue").alias("d7_iap"),
@@ -295,6 +295,11 @@ def promotion_day_early_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def sort_by_day(df: DataFrame, descending: bool = True) -> DataFrame:
-    """Order rows by day for presentation (newest first by default); use only at output."""
-    return df.orderBy(F.col("dt").desc() if descending else F.col("dt").asc())
+def sort_by_day(df: DataFrame, descending: bool = True, within: Sequence[str] = ()) -> DataFrame:
+    """Order rows by day over all files of a written table, newest first by default, and by ``within`` inside a day.
+
+    Rows are dealt to tasks in ranges. A hash of the whole row ends the order,
+    so a day that holds a large share of the rows is split over several tasks.
+    """
+    day = F.col("dt").desc() if descending else F.col("dt").asc()
+    return df.orderBy(day, *within, F.xxhash64(*df.columns))

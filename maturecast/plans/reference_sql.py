@@ -8,70 +8,18 @@ numerical (minimum-norm and lasso fits) or a side effect have no statement.
 """
 
 #: Library results that a statement may read as a view.
-INTERMEDIATE = ("performance_rows", "early_rollup", "new_launches", "daily_budget_lookup")
+INTERMEDIATE = ("performance_rows", "early_rollup")
 
 AS_OF = "DATE '2024-01-15'"
-EXCLUDED_DAYS = "(DATE '2023-12-01', DATE '2023-12-02')"
-
-_LA_DATE = "CAST(timezone('America/Los_Angeles', to_timestamp(stage_since_timestamp)) AS DATE)"
-
-_REALIZED = f"""
-counted_fact AS (
-  FROM daily_uber_aggr
-  SELECT * REPLACE (TRY_CAST(promotion_id AS BIGINT) AS promotion_id, money_paid / 1000 AS money_paid)
-  WHERE model_strategy <> 'unified_d7_roas' AND date_diff('day', dt, {AS_OF}) <= 80
-),
-realized AS (
-  FROM (FROM counted_fact
-        SELECT dt, promotion_id, model_strategy, model_version, adexchange,
-          SUM(COLUMNS(['impressions', 'installs']))::BIGINT,
-          SUM(COLUMNS(['money_paid', 'money_collected', 'd1_iap_revenue', 'd3_iap_revenue', 'd7_iap_revenue']))
-        GROUP BY ALL) AS t(dt, promotion_id, model_strategy, model_version, adexchange, impressions, installs, paid, collected, d1, d3, d7)
-  SELECT dt, promotion_id, model_strategy, model_version, adexchange, impressions, installs,
-    paid AS money_paid, collected AS money_collected, collected - paid AS net, d1 AS d1_iap, d3 AS d3_iap, d7 AS d7_iap
-)"""
-
-_DAYS = """
-days AS (SELECT DISTINCT dt, promotion_id FROM realized)"""
-
-_RECENT = f"""
-recent AS (
-  SELECT DISTINCT id AS promotion_id, ds, stage, {_LA_DATE} AS stage_date, in_campaign_automation
-  FROM daily_promotion
-  WHERE active = 1 AND is_volume = 0 AND {_LA_DATE} BETWEEN {AS_OF} - 45 AND {AS_OF} - 1
-)"""
 
-_APP_COMPANY = f"""
-app_company AS (
-  SELECT a.app_id, a.company_id, c.company_name, s.management_region AS region
-  FROM app a
-  LEFT JOIN company c ON a.company_id = c.company_id
-  JOIN sfdc_accounts_users s ON a.company_id = s.company_id
-  WHERE s.dt = {AS_OF} - 2
-)"""
-
-_DIMENSION = """
-dimension AS (
-  SELECT p.id AS promotion_id, p.name AS promotion_name,
-    '(' || CAST(p.id AS VARCHAR) || ') ' || p.name AS label,
-    p.is_volume, p.in_campaign_automation AS current_in_ca,
-    c.id AS campaign_id, c.name AS campaign_name, c.studio, c.tier, c.platform,
-    b.first_name || ' ' || b.last_name AS biz_owner_name,
-    o.first_name || ' ' || o.last_name AS ops_owner_name,
-    ac.company_name, ac.region,
-    CASE WHEN p.id IN (SELECT promotion_id FROM new_launches) THEN 1 ELSE 0 END AS new_launch
-  FROM promotion p
-  LEFT JOIN campaign c ON c.id = p.campaign_id
-  LEFT JOIN admin_user b ON c.business_owner = b.login_id
-  LEFT JOIN admin_user o ON c.ops_owner = o.login_id
-  LEFT JOIN app_company ac ON ac.app_id = c.advertiser_app
-)"""
+EXCLUDED_DAYS = "(DATE '2023-12-01', DATE '2023-12-02')"
 
 _MEASURES = (
     "d1_impression_22h d1_install_22h d1_paid_22h d1_spend_22h d1_net_22h d1_iap_22h d1_spend_capacity_22h "
     "realized_impression realized_install realized_paid realized_spend realized_net realized_d1_iap realized_d3_iap "
     "realized_d7_iap realized_d1_spend_capacity realized_d3_spend_capacity realized_d7_spend_capacity"
 ).split()
+
 _COUNTS = {"d1_impression_22h", "d1_install_22h", "realized_impression", "realized_install"}
 
 
@@ -80,7 +28,6 @@ def _zero_sum(m: str) -> str:
         return f"COALESCE(CAST(SUM({m}) AS BIGINT), 0) AS {m}"
     return f"COALESCE(SUM({m}), 0.0) AS {m}"
 
-
 _SEGMENT_PREDICATES = (
     ("overall", "TRUE"),
     ("automation_on", "is_volume = 0 AND in_campaign_automation = 1"),
@@ -154,6 +101,7 @@ forecasts AS (
 _FITTED = "('overall', 'strategy_value', 'strategy_volume', 'google_play', 'ios', 'amazon')"
 
 _SERIES = _TOTALS + "," + _SPLIT
+
 _FORECASTS = _SERIES + "," + _LONG + "," + _FITS
 
 _SUMMARY = f"""
@@ -173,38 +121,6 @@ summary AS (
   GROUP BY 1, 2, 3, 4, 5
 )"""
 
-REALIZED_ROLLUP_SQL = f"WITH {_REALIZED}\nSELECT * FROM realized"
-
-RECENT_STAGES_SQL = f"WITH {_RECENT}\nSELECT * FROM recent"
-
-APP_COMPANIES_SQL = f"WITH {_APP_COMPANY}\nSELECT * FROM app_company"
-
-CAMPAIGN_OWNERS_SQL = """
-SELECT c.id AS campaign_id, c.business_owner, b.first_name || ' ' || b.last_name AS biz_owner_name,
-  c.ops_owner, o.first_name || ' ' || o.last_name AS ops_owner_name
-FROM campaign c
-LEFT JOIN admin_user b ON c.business_owner = b.login_id
-LEFT JOIN admin_user o ON c.ops_owner = o.login_id
-"""
-
-PROMOTION_CAMPAIGNS_SQL = """
-SELECT p.id AS promotion_id, '(' || CAST(p.id AS VARCHAR) || ') ' || p.name AS label,
-  c.id AS campaign_id, c.name AS campaign_name, c.studio, c.tier, c.platform, c.advertiser_app
-FROM promotion p LEFT JOIN campaign c ON c.id = p.campaign_id
-"""
-
-PROMOTION_DIMENSION_SQL = f"WITH {_APP_COMPANY}, {_DIMENSION}\nSELECT * FROM dimension"
-
-AUTOMATION_SETTINGS_LOOKUP_SQL = f"""
-WITH {_REALIZED}, {_DAYS}
-SELECT d.dt, d.promotion_id, p.margin_target AS daily_margin_target,
-  a.max_cpi AS daily_max_cpi, a.min_cpi AS daily_min_cpi, a.padding_factor AS daily_padding_factor
-FROM days d
-LEFT JOIN daily_promotion p ON p.id = d.promotion_id AND p.ds = d.dt
-LEFT JOIN (FROM daily_automation WHERE strategy = 'cpi_updater') a
-  ON TRY_CAST(a.promotion_id AS BIGINT) = d.promotion_id AND a.ds = d.dt
-"""
-
 PROMOTION_DAY_EARLY_TOTALS_SQL = f"""
 SELECT dt, promotion_id, COUNT(*) AS "rows", SUM(d1_net_22h) AS sum_d1_net, SUM(d1_spend_22h) AS sum_d1_spend,
   SUM(d1_iap_22h) AS sum_d1_iap, SUM(d1_spend_capacity_22h) AS sum_d1_capacity
@@ -298,28 +214,6 @@ FROM split_series WHERE segment = 'overall' AND split IN ('train', 'validation')
 GROUP BY 1
 """
 
-_GRAIN_EQ = (
-    "{a}.dt = {b}.dt AND {a}.promotion_id = {b}.promotion_id AND {a}.model_strategy = {b}.model_strategy "
-    "AND {a}.adexchange = {b}.adexchange AND {a}.model_version = {b}.model_version"
-)
-
-UNMATCHED_REALIZED_GRAINS_SQL = f"""
-WITH {_REALIZED},
-keys AS (SELECT DISTINCT dt, promotion_id, model_strategy, adexchange, model_version FROM early_rollup)
-SELECT r.dt, COUNT(*) AS grains,
-  COUNT(*) FILTER (WHERE k.dt IS NULL) AS unmatched,
-  SUM(r.money_collected) FILTER (WHERE k.dt IS NULL) AS unmatched_spend
-FROM realized r LEFT JOIN keys k ON {_GRAIN_EQ.format(a="r", b="k")}
-GROUP BY r.dt
-"""
-
-EARLY_ONLY_GRAINS_SQL = f"""
-WITH {_REALIZED}
-SELECT e.dt, e.promotion_id, e.model_strategy, e.adexchange, e.model_version, e.money_collected AS spend
-FROM early_rollup e
-WHERE NOT EXISTS (SELECT 1 FROM realized r WHERE {_GRAIN_EQ.format(a="r", b="e")})
-"""
-
 _GROWING = (
     "daily_uber_aggr",
     "dsp_hourly_impression_enhanced_v2",
@@ -404,102 +298,6 @@ SELECT promotion_id, stage, MIN(ds) AS first_ds, MAX(ds) AS last_ds,
 FROM i GROUP BY promotion_id, stage, island
 """
 
-EXCHANGE_DAILY_TOTALS_SQL = f"""
-WITH {_REALIZED}
-SELECT adexchange, dt, CAST(SUM(impressions) AS BIGINT) AS impressions, CAST(SUM(installs) AS BIGINT) AS installs,
-  SUM(money_collected) AS spend, SUM(money_paid) AS paid, SUM(net) AS net
-FROM realized GROUP BY 1, 2
-"""
-
-_WITH_DIMENSION = f"WITH {_REALIZED}, {_APP_COMPANY}, {_DIMENSION}"
-
-COMPANY_DAILY_PERFORMANCE_SQL = f"""
-{_WITH_DIMENSION}
-SELECT d.company_name, d.region, r.dt, COUNT(DISTINCT r.promotion_id) AS promotions,
-  SUM(r.money_collected) AS spend, SUM(r.net) AS net, SUM(r.d7_iap) AS d7_iap
-FROM realized r LEFT JOIN dimension d ON d.promotion_id = r.promotion_id
-GROUP BY 1, 2, 3
-"""
-
-OWNER_DAILY_PERFORMANCE_SQL = f"""
-{_WITH_DIMENSION}
-SELECT d.ops_owner_name, r.dt, SUM(r.money_collected) AS spend, SUM(r.net) AS net
-FROM realized r LEFT JOIN dimension d ON d.promotion_id = r.promotion_id
-GROUP BY 1, 2
-"""
-
-_PROMOTION_DAY = f"""
-WITH {_REALIZED},
-pd AS (
-  SELECT dt, promotion_id, SUM(money_collected) AS spend, SUM(d7_iap) AS d7_iap
-  FROM realized WHERE promotion_id IS NOT NULL GROUP BY 1, 2
-)"""
-
-BUDGET_PACING_SQL = (
-    _PROMOTION_DAY
-    + """
-SELECT p.dt, p.promotion_id, p.spend, b.padded_daily_budget,
-  CASE WHEN b.padded_daily_budget = 0 THEN NULL ELSE p.spend / b.padded_daily_budget END AS utilization,
-  (CASE WHEN b.padded_daily_budget = 0 THEN NULL ELSE p.spend / b.padded_daily_budget END) > 1 AS over_budget
-FROM pd p LEFT JOIN daily_budget_lookup b ON p.dt = b.dt AND p.promotion_id = b.promotion_id
-"""
-)
-
-ROAS_GOAL_ATTAINMENT_SQL = (
-    _PROMOTION_DAY
-    + """
-SELECT p.dt, p.promotion_id, p.spend, p.d7_iap,
-  CASE WHEN p.spend = 0 THEN NULL ELSE p.d7_iap / p.spend END AS roas,
-  b.d7_roas_goal,
-  CASE WHEN p.spend <> 0 AND p.d7_iap IS NOT NULL AND b.d7_roas_goal > 0
-       THEN p.d7_iap / p.spend >= b.d7_roas_goal END AS attained
-FROM pd p LEFT JOIN daily_budget_lookup b ON p.dt = b.dt AND p.promotion_id = b.promotion_id
-"""
-)
-
-MARGIN_TARGET_ATTAINMENT_SQL = f"""
-WITH {_REALIZED},
-pd AS (
-  SELECT dt, promotion_id, SUM(money_collected) AS spend, SUM(net) AS net
-  FROM realized WHERE promotion_id IS NOT NULL GROUP BY 1, 2
-),
-targets AS (
-  SELECT DISTINCT id, ds, margin_target FROM daily_promotion WHERE ds >= {AS_OF} - 80
-),
-scored AS (
-  SELECT p.dt, p.promotion_id, p.spend, p.net,
-    CASE WHEN p.spend = 0 THEN NULL ELSE p.net / p.spend END AS margin, t.margin_target
-  FROM pd p LEFT JOIN targets t ON p.promotion_id = t.id AND p.dt = t.ds
-)
-SELECT dt, promotion_id, spend, net, margin, margin_target, margin - margin_target AS margin_gap,
-  margin >= margin_target AS attained
-FROM scored
-"""
-
-NEW_LAUNCH_DAILY_PERFORMANCE_SQL = f"""
-WITH {_REALIZED}
-SELECT CASE WHEN promotion_id IN (SELECT promotion_id FROM new_launches) THEN 1 ELSE 0 END AS new_launch, dt,
-  SUM(money_collected) AS spend, SUM(net) AS net, SUM(d7_iap) AS d7_iap
-FROM realized GROUP BY 1, 2
-"""
-
-TOP_PROMOTIONS_BY_NET_SQL = f"""
-WITH {_REALIZED},
-per AS (
-  SELECT promotion_id, SUM(net) AS net, SUM(money_collected) AS spend
-  FROM realized
-  WHERE promotion_id IS NOT NULL AND dt BETWEEN {AS_OF} - 46 AND {AS_OF} - 8
-  GROUP BY 1
-  HAVING SUM(net) IS NOT NULL
-),
-ranked AS (
-  SELECT CAST(ROW_NUMBER() OVER (ORDER BY net DESC, promotion_id) AS INTEGER) AS "rank", promotion_id, net, spend,
-    CASE WHEN spend = 0 THEN NULL ELSE net / spend END AS margin
-  FROM per
-)
-SELECT * FROM ranked WHERE "rank" <= 20
-"""
-
 LOAD_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
     for t in (
@@ -534,8 +332,6 @@ FROM dsp_hourly_impression_enhanced_v2 GROUP BY dt
 
 STREAMING_EARLY_ROLLUP_SQL = "SELECT * FROM early_rollup"
 
-REALIZED_UPSERT_SQL = REALIZED_ROLLUP_SQL
-
 DAILY_FORECAST_RUN_SQL = f"""
 WITH {_FORECASTS}
 SELECT 'performance_table' AS output_name, {AS_OF} AS as_of, COUNT(*) AS row_count FROM performance_rows

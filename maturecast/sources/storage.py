@@ -9,6 +9,7 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +38,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used on small intermediate results that several later stages read, so
     the fact tables behind them are scanned once and a lost executor does not
-    replay the whole plan. Without a checkpoint folder the plan is left as is.
+    replay the whole plan. Without a checkpoint folder the plan is left as is,
+    with a warning.
     """
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        warnings.warn("spark.checkpoint.dir is not set: each later stage reads the source tables again", stacklevel=2)
         return df
     return df.checkpoint(eager=True)

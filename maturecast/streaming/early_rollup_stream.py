@@ -41,7 +41,8 @@ def run_early_rollup_stream(
     Run it on a schedule, or swap the trigger for ``processingTime`` to keep
     it running.
     """
-    reader = spark.readStream.schema(schema_of("dsp_hourly_impression_enhanced_v2"))
+    # By default Spark forgets files a week older than the newest one, so a file copied with its old time would be lost.
+    reader = spark.readStream.schema(schema_of("dsp_hourly_impression_enhanced_v2")).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = cutoff_snapshot(reader.parquet(_streamable(spark, source)), cfg.cutoff_hour)

@@ -283,7 +283,7 @@ def test_promotion_spend_alerts_against_train_error(spark, odd_dir):
     assert len(got) == len(forecasts)
     train = forecasts[(forecasts["split"] == "train") & forecasts["expected_spend"].notna()]
     rmse = train.groupby("promotion_id").apply(
-        lambda g: float(np.sqrt(((g["realized_spend"] - g["expected_spend"]) ** 2).mean())) if len(g) >= 3 else None,
+        lambda g: float(np.sqrt(((g["realized_spend"] - g["expected_spend"]) ** 2).sum() / (len(g) - 2))) if len(g) > 2 else None,
         include_groups=False,
     )
     got = got.set_index(["promotion_id", "dt"])

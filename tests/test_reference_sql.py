@@ -37,7 +37,7 @@ def test_matches_reference_sql_on_odd_tables(spark, odd_dir, odd_views, name):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize("name", ["promotion_dimension", "segment_forecasts", "forecast_summary", "budget_pacing"])
+@pytest.mark.parametrize("name", ["segment_forecasts", "forecast_summary", "latest_snapshot_per_grain"])
 def test_matches_reference_sql_on_sample(spark, sf0001, sample_views, name):
     expected = duckdb_result(sf0001, getattr(reference_sql, f"{name.upper()}_SQL"), sample_views)
     assert_same_rows(getattr(jobs, name)(spark, sf0001), expected)
@@ -46,5 +46,7 @@ def test_matches_reference_sql_on_sample(spark, sf0001, sample_views, name):
 @pytest.mark.parametrize("folder", ["odd_dir", "sf0001"])
 def test_performance_table_sql_text_agrees_with_dataframe_plan(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
-    expected = jobs.performance_table(spark, source_dir).toPandas()
-    assert_same_rows(jobs.performance_table_sql(spark, source_dir), expected)
+    got = jobs.performance_table_sql(spark, source_dir)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(f"/{fact}.parquet") for fact in ("daily_uber_aggr", "dsp_hourly_impression_enhanced_v2")] == [1, 1]
+    assert_same_rows(got, jobs.performance_table(spark, source_dir).toPandas())

@@ -148,48 +148,43 @@ def test_rmse(spark):
     assert row["rmse"] == pytest.approx(np.sqrt((1 + 4) / 2))
 
 
-def test_lasso_recovers_planted_signal():
+def _planted(spark, days, noise=0.05):
     rng = np.random.default_rng(8)
-    x = rng.normal(size=(60, 7))
-    y = 4.0 + 3.0 * x[:, 1] - 2.0 * x[:, 5] + rng.normal(size=60) * 0.05
-    fit = R.lasso_cv(x, y, folds=6)
-    coef = np.array(fit["coefficients"])
+    x = rng.normal(size=(days, 7)) * np.arange(1, 8)
+    y = 4.0 + 3.0 * x[:, 1] - 2.0 * x[:, 5] + rng.normal(size=days) * noise
+    df, feats = _series(spark, {"a": (x, y)})
+    return x, y, df, feats
+
+
+def test_lasso_recovers_planted_signal(spark):
+    x, y, df, feats = _planted(spark, 60)
+    fit = R.fit_lasso_cv(df, feats, "y")
+    coef = np.array(fit.coefficients)
     assert coef[1] == pytest.approx(3.0, abs=0.05)
     assert coef[5] == pytest.approx(-2.0, abs=0.05)
     assert np.all(np.abs(np.delete(coef, [1, 5])) < 0.05)
-    assert fit["intercept"] == pytest.approx(4.0, abs=0.05)
+    assert fit.intercept == pytest.approx(4.0, abs=0.05)
 
 
-def test_lasso_on_spark_groups_matches_local_solve(spark):
-    rng = np.random.default_rng(9)
-    x = rng.normal(size=(30, 3))
-    y = 1.0 + x @ np.array([2.0, 0.0, -1.0]) + rng.normal(size=30) * 0.1
-    df, feats = _series(spark, {"a": (x, y)})
-    got = R.fit_lasso_cv(df, ["g"], feats, "y").collect()[0]
-    local = R.lasso_cv(x, y)
-    np.testing.assert_allclose(got["coefficients"], local["coefficients"], rtol=1e-10, atol=1e-12)
-    assert got["alpha"] == pytest.approx(local["alpha"])
-
-
-
-def test_lasso_groups_with_few_rows_match_local_solve(spark):
-    rng = np.random.default_rng(10)
-    groups = {}
-    for name, n in (("long", 40), ("short", 4), ("single", 1), ("two", 2)):
-        x = rng.normal(size=(n, 3))
-        groups[name] = (x, 0.5 + x @ np.array([1.5, 0.0, -0.5]) + rng.normal(size=n) * 0.1)
-    df, feats = _series(spark, groups)
-    got = {r["g"]: r for r in R.fit_lasso_cv(df, ["g"], feats, "y").collect()}
-    assert set(got) == set(groups)
-    for name, (x, y) in groups.items():
-        local = R.lasso_cv(x, y)
-        np.testing.assert_allclose(got[name]["coefficients"], local["coefficients"], rtol=1e-10, atol=1e-12)
-        assert got[name]["alpha"] == pytest.approx(local["alpha"])
-        assert got[name]["intercept"] == pytest.approx(local["intercept"])
-        if np.isnan(local["cv_mse"]):
-            assert got[name]["cv_mse"] is None or np.isnan(got[name]["cv_mse"])
-        else:
-            assert got[name]["cv_mse"] == pytest.approx(local["cv_mse"])
+def test_lasso_is_optimal_for_its_penalty(spark):
+    x, y, df, feats = _planted(spark, 40, noise=20.0)
+    fit = R.fit_lasso_cv(df, feats, "y", penalties=8)
+    coef = np.array(fit.coefficients)
+    left = y - fit.intercept - x @ coef
+    assert left.mean() == pytest.approx(0, abs=1e-6)
+    pull = ((x - x.mean(axis=0)) / x.std(axis=0, ddof=1) * left[:, None]).mean(axis=0)
+    assert np.all(np.abs(pull) <= fit.penalty * 1.03)
+    np.testing.assert_allclose(pull[coef != 0], np.sign(coef[coef != 0]) * fit.penalty, rtol=0.03)
+
+
+def test_lasso_of_short_and_constant_series(spark):
+    x, y, df, feats = _planted(spark, 1)
+    assert R.fit_lasso_cv(df, feats, "y") is None
+    x, y, df, feats = _planted(spark, 4)
+    assert np.isfinite(R.fit_lasso_cv(df, feats, "y", penalties=3).coefficients).all()
+    flat = R.fit_lasso_cv(df.withColumn("y", F.lit(5.0)), feats, "y", penalties=3)
+    assert (flat.intercept, flat.cv_mse) == (5.0, 0.0) and not any(flat.coefficients)
+
 
 def test_maturity_split_by_age(spark):
     days = [DAY0 + datetime.timedelta(days=i) for i in range(60)]

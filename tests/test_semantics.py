@@ -85,11 +85,6 @@ def test_not_in_drops_null_strategies(spark):
     assert _one(P.exclude_values(df, "model_strategy", ["unified_d7_roas"]), "model_strategy") == ["a"]
 
 
-def test_residual_segment_keeps_nulls(spark):
-    df = spark.createDataFrame([("x",), ("y",), (None,)], "s string")
-    assert sorted(_one(P.residual_segment(df, "s", ["x"]), "s"), key=str) == [None, "y"]
-
-
 def test_lookback_has_no_upper_bound(spark):
     days = [AS_OF - datetime.timedelta(days=81), AS_OF - datetime.timedelta(days=80), AS_OF + datetime.timedelta(days=3)]
     df = spark.createDataFrame([(d,) for d in days], "dt date")
