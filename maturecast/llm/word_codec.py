@@ -160,7 +160,7 @@ class TextEncoder:
             pattern = pattern.replace(name, members)
         self._piece = re.compile(pattern.encode("latin-1"))
         names = {i: text for text, i in model["vocab"].items()} | {token["id"]: token["content"] for token in content["added_tokens"]}
-        self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
+        self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
         self.forget()
 
     def forget(self) -> None:
@@ -242,7 +242,7 @@ def _decode(path: str):
                 ids = part.column("ids")
                 ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())]).astype(np.int32)
                 spelled = pa.ListArray.from_arrays(pa.array(ends), names.take(ids.flatten()))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pc.binary_join(spelled, " ").cast(pa.string())], ["doc_id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pc.binary_join(spelled, " ")], ["doc_id", "ids", "text"])
 
     return run
 
