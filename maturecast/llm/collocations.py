@@ -7,8 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from maturecast.llm.tables import small_side
 from maturecast.llm.words import mix, slices, split_words, text_bytes
 
 #: Longest phrase counted.
@@ -42,24 +44,38 @@ class _Phrased:
         letters = np.ascontiguousarray(_LOWER[data[~apart]])
         spelled = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)]).dictionary_encode()
         self.codes, self.spellings = spelled.indices.to_numpy().astype(np.int64), spelled.dictionary
-        self._hashes = split_words(self.spellings).hashes[self.codes] if len(starts) else np.zeros(0, np.uint64)
-        self._language = part.column("lang_key").to_numpy().view(np.uint64)[self.owner]
+        self.hashes = split_words(self.spellings).hashes[self.codes] if len(starts) else np.zeros(0, np.uint64)
+        self.language = part.column("lang_key").to_numpy().view(np.uint64)[self.owner]
 
-    def places(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sketch's counters of each word, and of each word with the next (only where one follows)."""
-        single = mix(self._hashes ^ self._language)
-        double = mix(single[:-1] * _SPREAD + self._hashes[1:])[self.followed[:-1]]
-        return single >> np.uint64(64 - bits), double >> np.uint64(64 - bits)
+    def runs(self, bits: int, frequent: dict[int, bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Length by length: the runs of words, by first word, that may be frequent, and the sketch's counters of all.
 
+        A run may be only if its beginning and its end are, and if its own counter is where that is known.
+        """
+        hashes, open_ = mix(self.hashes ^ self.language), np.ones(len(self.hashes), dtype=bool)
+        for length in range(1, min(LONGEST, len(self.hashes)) + 1):
+            if length > 1:
+                hashes = mix(hashes[:-1] * _SPREAD + self.hashes[length - 1 :])
+                open_ = open_[:-1] & open_[1:] & self.followed[length - 2 : -1]
+            place = hashes >> np.uint64(64 - bits)
+            if length in frequent:
+                flags, at = np.frombuffer(frequent[length], dtype=np.uint8), place[open_]
+                open_[open_] = flags[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1
+            yield length, open_, place
 
-def _sketch(bits: int, enough: int):
-    """Count words and pairs of neighbours by hash, up to ``enough``."""
+
+def _sketch(bits: int, enough: int, lengths: tuple[int, ...], frequent: Broadcast):
+    """Count the runs of some lengths by hash, up to ``enough``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, dtype=np.min_scalar_type(2 * enough))
         for part in slices(batches):
-            place, found = np.unique(np.concatenate(_Phrased(part).places(bits)), return_counts=True)
-            counts[place] = np.minimum(counts[place] + np.minimum(found, enough), enough)
+            for length, open_, places in _Phrased(part).runs(bits, frequent.value):
+                if length in lengths:
+                    place, found = np.unique(places[open_], return_counts=True)
+                    counts[place] = np.minimum(counts[place] + np.minimum(found, enough), enough)
+                if length == max(lengths):
+                    break
         for chunk in range(0, len(counts), _CHUNK):
             held = counts[chunk : chunk + _CHUNK]
             if held.any():
@@ -83,34 +99,22 @@ def _frequent(enough: int):
     return run
 
 
-def _windows(bits: int, flags):
+def _windows(bits: int, frequent: Broadcast):
     """Each word's window of up to five words, counted; padded where the phrase ends or can't be frequent any more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.frombuffer(flags.value, dtype=np.uint8)
-
-        def often(place: np.ndarray) -> np.ndarray:
-            return (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
         for part in slices(batches):
             words = _Phrased(part)
-            n = len(words.codes)
-            if not n:
+            if not len(words.codes):
                 continue
-            single, double = words.places(bits)
-            goes_on = words.followed.copy()
-            goes_on[words.followed] = often(double)
             languages = part.column("lang").dictionary_encode()
             key, size = languages.indices.to_numpy().astype(np.int64)[words.owner], len(words.spellings) + 1
-            within, columns = often(single), []
-            for ahead in range(LONGEST):  # the word itself, then the words ahead of it
-                column = np.zeros(n, dtype=np.int64)
-                column[: n - ahead] = np.where(within[: n - ahead], words.codes[ahead:] + 1, 0)
-                columns.append(column)
-                key = np.unique(key * size + column, return_inverse=True)[1]
-                within = within & np.append(goes_on[ahead:], np.zeros(min(ahead, n), dtype=bool))[:n]
+            columns = np.zeros((LONGEST, len(words.codes)), dtype=np.int64)
+            for length, open_, _ in words.runs(bits, frequent.value):  # the word itself, then the words that follow it
+                columns[length - 1, : len(open_)] = np.where(open_, words.codes[length - 1 :] + 1, 0)
+                key = np.unique(key * size + columns[length - 1], return_inverse=True)[1]
             _, first, counts = np.unique(key, return_index=True, return_counts=True)
-            spelled = [words.spellings.take(pa.array(c[first] - 1, mask=c[first] == 0)).cast(pa.string()) for c in columns]
+            spelled = [words.spellings.take(pa.array(c - 1, mask=c == 0)).cast(pa.string()) for c in columns[:, first]]
             yield pa.RecordBatch.from_arrays(
                 [part.column("lang").take(pa.array(words.owner[first])), *spelled, pa.array(counts)], ["lang", *WORDS, "n"]
             )
@@ -126,11 +130,11 @@ def count_phrases(docs: DataFrame, enough: int = 100) -> DataFrame:
 
     Only the longest windows are counted: every word leads one, padded at the end
     of its phrase, and a ROLLUP over its columns adds up the shorter phrases, which
-    are the windows' beginnings. No phrase can be more frequent than two
-    neighbours in it. So a first pass counts words and pairs in a sketch of hashed
-    counters, and windows are padded from the first pair on that can't reach
-    ``enough``; few different windows are left to shuffle. The sketch never
-    undercounts, and the counts themselves are exact. It has a counter per
+    are the windows' beginnings. No phrase can be more frequent than a part of
+    it. So the windows are first padded from the word on with which they can't reach
+    ``enough``, and few different ones are left to shuffle. Which can is known from
+    sketches, counters by hash, gathered for one length after the other. A
+    sketch never undercounts, and the counts themselves are exact. It has a counter per
     hundred bytes of text and 2^27 at most, 16 MB once it is broadcast; with more
     text it spares less of the shuffle.
 
@@ -139,13 +143,16 @@ def count_phrases(docs: DataFrame, enough: int = 100) -> DataFrame:
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("lang_key", F.xxhash64("lang"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(max(math.ceil(math.log2(size / 100 + 1)), 16), 27)
-    sketch = docs.mapInArrow(_sketch(bits, enough), "chunk long, counts binary").repartition("chunk")
-    flags = np.zeros((1 << bits) // 8, dtype=np.uint8)
-    for row in sketch.mapInArrow(_frequent(enough), "chunk long, flags binary").toLocalIterator():
-        flags[row.chunk * _CHUNK // 8 :][: _CHUNK // 8] = np.frombuffer(row.flags, dtype=np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(flags.tobytes())
-    windows = docs.mapInArrow(_windows(bits, shared), f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
-    rolled = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
+    share = docs.sparkSession.sparkContext.broadcast
+    frequent: dict[int, bytes] = {}
+    for lengths in ((1, 2), *((k,) for k in range(3, LONGEST + 1))):
+        counters = docs.mapInArrow(_sketch(bits, enough, lengths, share(frequent)), "chunk long, counts binary").repartition("chunk")
+        flags = bytearray((1 << bits) // 8)
+        for row in counters.mapInArrow(_frequent(enough), "chunk long, flags binary").collect():
+            flags[row.chunk * _CHUNK // 8 : (row.chunk + 1) * _CHUNK // 8] = row.flags
+        frequent = frequent | dict.fromkeys(lengths, bytes(flags))
+    windows = docs.mapInArrow(_windows(bits, share(frequent)), f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
+    rolled = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n")).rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     # The level has a bit for each column summed over, from the last word on.
     length = LONGEST - F.length(F.regexp_replace(F.bin("level"), "0", ""))
     words = F.array(*WORDS)
@@ -171,7 +178,7 @@ def find_collocations(docs: DataFrame, enough: int = 100, covered: int = 100, to
     """
     counted = count_phrases(docs, enough).checkpoint()
     spelled = counted.select("lang", F.array_join("words", " ").alias("part"), "n")
-    totals = counted.filter(F.size("words") == 0).select("lang", "n")
+    totals = small_side(counted.filter(F.size("words") == 0).select("lang", "n"))
     phrases = counted.filter(F.size("words") > 1).select("lang", "words", F.col("n").alias("a"))
 
     def joined(start, length):

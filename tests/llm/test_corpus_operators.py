@@ -74,6 +74,29 @@ def test_one_document_of_each_group_stays(odd):
     assert near_copies.drop_near_copies(odd).columns == odd.columns
 
 
+def test_large_groups_and_rows_repeated_thousands_of_times(spark):
+    """Made-up texts: a family of 300 near copies, a second one that only meets it in a passage, and one row 3,000 times."""
+    dice = random.Random(8)
+    base, other = [f"w{i}" for i in range(120)], [f"w{i}" for i in range(60)] + [f"v{i}" for i in range(60)]
+    texts = []
+    for i in range(400):
+        words = list(base if i < 300 else other)
+        words[dice.randrange(120)] = f"x{i}"
+        texts.append(" ".join(words))
+    rows = [*enumerate(texts), *[(0, texts[0])] * 3000]
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), block=16).collect()
+    expected = brute.near_copies(list(enumerate(texts)))
+    assert len(found) == len(rows) and {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+
+
+def test_columns_with_names_that_operators_use_keep_their_values(spark):
+    words = " ".join(f"w{i % 40}" for i in range(45))
+    docs = spark.createDataFrame([(i, words + f" end{i}", "en", "a", "kept", "held", 7) for i in range(60)], "doc_id long, text string, lang string, source string, row_key string, spans string, _copy int")
+    for operator in (near_copies.drop_near_copies, quality.keep_quality, secrets.redact_secrets, lambda d: source_mix.take_mix(d, source_mix.mix_sources(d))):
+        rows = operator(docs).collect()
+        assert rows and {(r.row_key, r.spans, r._copy) for r in rows} == {("kept", "held", 7)}
+
+
 def test_pipeline_drops_copies_with_two_changed_words(spark):
     """Made-up texts: of 100 words two differ, so 81 % of the five-word shingles agree but only 88 % of the three-word ones."""
     words = [f"w{i}" for i in range(100)]
@@ -142,6 +165,7 @@ def test_packing(docs):
     from tokenizers import Tokenizer
     import os
 
+    docs = docs.withColumn("text", F.concat("text", F.lit(" a\x1cb \x1f\x1d don't É")))  # separators that count as words
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(docs, path, capacity=256).withColumn("crc", F.crc32("ids")).collect()
     model = Tokenizer.from_file(path)
