@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -19,23 +19,34 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _MAIN = frozenset(("article", "main", "role=main"))
-#: Parts of names, classes and ids that mark what is not main text, even inside an article.
-_ASIDE = re.compile(r"^(nav|footer|aside|form|role=(navigation|banner|complementary|contentinfo|search|dialog|alert))$|(^|[-_.])(ad|ads|advert\w*|banner|sponsor\w*|promo\w*|comments?|repl(y|ies)|cookies?|consent|notices?|newsletter|subscribe|sidebar|menu|breadcrumbs?|related|share|social|pagination|footer)($|[-_])")
-
-#: Labelled pages, made up for training: what their marked articles hold, apart from asides, is main text.
+_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Elements and roles that never hold main text.
+_ASIDE = frozenset("nav footer aside form role=navigation role=banner role=complementary role=contentinfo role=search role=dialog role=alert".split())
+#: Words of classes and ids of what is not main text, even inside an article ...
+_ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu nav navbar
+navigation newsletter notice notices pager pagination popup promo promoted promotion related replies reply share sharing sidebar social sponsor sponsored subscribe""".split())
+#: ... and words that say no more than where or how it is shown. A name with any other word, such as related-work, tells nothing.
+_PLAIN_WORDS = frozenset("""area article articles bar bottom box block button buttons card container content count field form group id inner item items left link links
+list page panel post posts reader right row section site slot stories text thread title top unit user widget wrap wrapper""".split())
+
+#: Pages made up for training and labelled by hand: a plus sign marks each block of main text.
 EXAMPLES = [
     '<body><header><a href="/">River News</a><p>Daily since 1980</p></header><nav><ul><li><a href="/a">World</a></li><li><a href="/b">Sport</a></li></ul></nav>'
-    '<div class="cookie-notice"><p>We use cookies to improve this site.</p></div><article><h1>Floods recede</h1><p>The river fell by two metres overnight, and roads opened again.</p>'
-    '<div class="ad"><p>Buy boots today, half price.</p></div><p>Engineers will inspect the bridge on Monday, said the mayor.</p></article>'
+    '<div class="cookie-notice"><p>We use cookies to improve this site.</p></div><article><h1>+Floods recede</h1><p>+The river fell by two metres overnight, and roads opened again.</p>'
+    '<div class="ad"><p>Buy boots today, half price.</p></div><p>+Engineers will inspect the bridge on Monday, said the mayor.</p></article>'
     '<section class="comments"><h2>Comments</h2><p>Good to hear that, I live nearby.</p><p>When will the bridge open?</p></section>'
     '<aside class="sidebar"><h3>Most read</h3><ul><li><a href="/c">Rain in May</a></li></ul></aside><footer>&copy; River News</footer></body>',
-    '<body><div id="menu"><a href="/">Home</a><a href="/shop">Shop</a></div><main><h1>How to bake bread</h1><p>Mix flour, water, salt and yeast, then let the dough rest.</p>'
-    '<h2>Baking</h2><ul><li>Heat the oven to 230 degrees.</li><li>Bake for forty minutes.</li></ul><p>Let it cool before you cut it.</p>'
+    '<body><div id="menu"><a href="/">Home</a><a href="/shop">Shop</a></div><main><h1>+How to bake bread</h1><p>+Mix flour, water, salt and yeast, then let the dough rest.</p>'
+    '<h2>+Baking</h2><ul><li>+Heat the oven to 230 degrees.</li><li>+Bake for forty minutes.</li></ul><p>+Let it cool before you cut it.</p>'
     '<form class="newsletter"><p>Get new recipes by mail.</p><label>Your address</label></form></main><div class="related"><a href="/x">Rye bread</a><a href="/y">Rolls</a></div>'
     '<div class="footer"><p>Imprint</p><p>Contact</p></div></body>',
-    '<body><div class="banner">Summer sale ends soon</div><header><p>My notes</p></header><article><p>I walked along the coast for three days, and saw nobody but gulls.</p>'
-    '<blockquote>The sea is never still.</blockquote><p>On the last evening the wind turned north.</p><div class="share"><a href="/t">Share this</a></div></article>'
+    '<body><div class="banner">Summer sale ends soon</div><header><p>My notes</p></header><article class="promo-study"><header><h1>+Three days on the coast</h1></header>'
+    '<p>+I walked along the coast for three days, and saw nobody but gulls.</p><blockquote>+The sea is never still.</blockquote>'
+    '<p>+On the last evening the wind turned north.</p><div class="share"><a href="/t">Share this</a></div><footer>Filed under walks</footer></article>'
     '<div class="comment"><p>What a lovely walk, thank you for writing it down.</p></div><footer><p>All rights reserved.</p></footer></body>',
+    '<body><nav><a href="/">Journal</a></nav><div class="ad">New shoes for every trail.</div><article><h1>+Prices of flats</h1><p>+Prices rose again.</p>'
+    '<section class="related-work"><h2>+Related work</h2><p>+Earlier studies looked at single towns only.</p></section>'
+    '<table><tr><td>+2019</td><td>+1,200</td></tr><tr><td>+2020</td><td>+1,300</td></tr></table><p>+Short.</p></article><footer>Journal, volume 3<p>Imprint</p></footer></body>',
 ]
 
 
@@ -61,7 +72,16 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(text, tuple(names for _, names in self._open), self._linked))
         self._text, self._linked = [], 0
 
+    def _leave_head(self) -> None:
+        """Pages may leave out the end of their head; anything to be seen ends it."""
+        for depth, (tag, _) in enumerate(self._open):
+            if tag == "head":
+                del self._open[depth:]
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _HEAD:
+            self._leave_head()
         if tag in _INLINE:
             if tag == "br":
                 self._text.append(" ")
@@ -92,6 +112,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1][0] == "head" and data.strip():
+            self._leave_head()
         if not any(tag in _UNSEEN for tag, _ in self._open):
             self._text.append(data)
             if self._open and self._open[-1][0] == "a":
@@ -110,11 +132,27 @@ def page_blocks(html: str | None) -> list[Block]:
     return parser.blocks
 
 
+def _is_aside(block: Block) -> bool:
+    """Whether an element around the block is named as something other than main text."""
+    inside = False
+    for names in block.around:
+        if names & _MAIN:  # an article's own class says what it is about
+            inside = True
+        elif names & _ASIDE or ("header" in names and not inside):
+            return True
+        else:
+            for name in names:
+                words = {word for word in re.split(r"[-_.\d]+", name) if word}
+                if words & _ASIDE_WORDS and words <= _ASIDE_WORDS | _PLAIN_WORDS:
+                    return True
+    return False
+
+
 def _features(blocks: list[Block], hide_main: bool = False) -> list[list[str]]:
     rows = []
     for place, block in enumerate(blocks):
         names = {name for names in block.around for name in names} - {"html", "body"}
-        aside = any(_ASIDE.search(name) for name in names)
+        aside = _is_aside(block)
         if hide_main:
             names -= _MAIN
         own = next((min(n) for n in reversed(block.around) if n), "")
@@ -122,19 +160,11 @@ def _features(blocks: list[Block], hide_main: bool = False) -> list[list[str]]:
         rows.append([
             "any", f"own={own}", f"words={min(words.bit_length(), 7)}", f"links={4 * min(block.linked, len(block.text)) // len(block.text)}",
             f"ends={block.text[-1] if block.text[-1] in '.!?:' else 'other'}", f"place={min(place, 3)}",
-            *(f"in={name}" for name in names), *["aside"] * aside, *["main"] * bool(names & _MAIN), *["free"] * (not aside),
+            *["aside"] * aside, *["main"] * bool(names & _MAIN and not aside), *["free"] * (not aside),
         ])
     return rows
 
 
-def _labels(blocks: list[Block]) -> list[int] | None:
-    """1 for main text, where the page marks its article."""
-    names = [{name for names in block.around for name in names} for block in blocks]
-    if not any(n & _MAIN for n in names):
-        return None
-    return [int(bool(n & _MAIN) and not any(_ASIDE.search(name) for name in n)) for n in names]
-
-
 class BlockField:
     """A linear-chain conditional random field with two labels: 0 for other text, 1 for main text."""
 
@@ -194,22 +224,18 @@ class BlockField:
         return labels[::-1]
 
 
-def learn_pages(pages: DataFrame, sample: int = 300) -> BlockField:
-    """Train on the made-up examples and on at most ``sample`` pages, the first by hash, whose markup names their article.
+def learn_pages(pages: Iterable[str] = EXAMPLES) -> BlockField:
+    """Train on whole pages in which a plus sign marks each block of main text.
 
-    Each page is seen twice, once without that name, so the model also knows
-    articles by what is around them and in them.
+    Each page is seen twice, once without the names of its article, so the model
+    also knows articles by what is around them and in them.
     """
-    # Only hashes are shuffled; of each chosen page, one copy is fetched.
-    hashed = pages.select("html", F.xxhash64("html").alias("page_hash")).filter(F.col("html").rlike(r"(?i)<(article|main)\b"))
-    chosen = [row.page_hash for row in hashed.select("page_hash").distinct().orderBy("page_hash").limit(sample).collect()]
-    rows = hashed.filter(F.col("page_hash").isin(chosen)).groupBy("page_hash").agg(F.min("html").alias("html")).orderBy("page_hash").collect()
     seen = []
-    for html in [*EXAMPLES * 10, *(row.html for row in rows)]:
-        blocks = page_blocks(html)[:400]
-        labels = _labels(blocks)
-        if labels:
-            seen += [(_features(blocks), labels), (_features(blocks, hide_main=True), labels)]
+    for html in pages:
+        marked = page_blocks(html)
+        labels = [int(block.text.startswith("+")) for block in marked]
+        blocks = [block._replace(text=block.text.removeprefix("+")) for block in marked]
+        seen += [(_features(blocks), labels), (_features(blocks, hide_main=True), labels)]
     return BlockField(seen)
 
 
@@ -226,18 +252,18 @@ def _extract(model: BlockField):
     return run
 
 
-def extract_main_text(pages: DataFrame, sample: int = 300) -> DataFrame:
+def extract_main_text(pages: DataFrame, examples: Iterable[str] = EXAMPLES) -> DataFrame:
     """Replace ``html`` in ``pages`` by ``text``, the page's main text.
 
-    A page is cut into leaf blocks. A conditional random field labels them from
-    the elements around each block and from its text, and the blocks labelled as main
-    text are joined by a space. Null, empty and blank pages have an empty text. An existing
+    A page is cut into leaf blocks. A conditional random field, trained on the
+    labelled ``examples``, labels them from the elements around each block and from its
+    text, and the blocks labelled as main text are joined by a space. Null, empty and blank pages have an empty text. An existing
     column ``text`` is replaced.
     """
     pages = pages.drop("text")
     kept = [c for c in pages.columns if c != "html"]
     schema = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in kept)
-    return pages.select(*kept, "html").mapInArrow(_extract(learn_pages(pages, sample)), f"{schema}, text string")
+    return pages.select(*kept, "html").mapInArrow(_extract(learn_pages(examples)), f"{schema}, text string")
 
 
 def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
