@@ -3,66 +3,46 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from maturecast.llm.word_codec import TextEncoder
 from maturecast.llm.words import slices
 
-#: Words, and parts of words, whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
 #: Token ids held back before they are placed; longer documents are placed first among them.
 HELD_TOKENS = 8_000_000
 
-_encoders: dict[str, "WordEncoder"] = {}
 
+class LibraryEncoder(TextEncoder):
+    """Token ids of whole texts, with words not met before encoded by the tokenizers library, many in one call."""
 
-class WordEncoder:
-    """Token ids of white-space separated words, remembered per word.
+    @cached_property
+    def _ends(self) -> np.ndarray:
+        """For each id, whether it ends a word."""
+        return pc.ends_with(self.names, self._model["end_of_word_suffix"]).to_numpy(zero_copy_only=False)
+
+    def _learn_pieces(self, new: list[bytes]) -> None:
+        groups = [b" ".join(new[i : i + 50]).decode("latin-1") for i in range(0, len(new), 50)]
+        found = self._tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.array([i for group in found for i in group.ids], dtype="<u4")
+        ends, data = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist(), ids.tobytes()
+        self._pieces |= {piece: data[start:end] for piece, start, end in zip(new, [0, *ends[:-1]], ends, strict=True)}
+
+    def _learn_words(self, new: list[str]) -> None:
+        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self._words |= {word: array("I", group.ids).tobytes() for word, group in zip(new, found, strict=True)}
 
-    Exact for tokenizers that drop white space and never merge across it. Ids
-    are little-endian unsigned 32-bit integers.
-    """
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._words: dict[str, bytes] = {}
-        self._stems: dict[str, bytes] = {}
-
-    def _learn(self, new: set[str]) -> None:
-        if len(new) + len(self._words) > REMEMBERED_WORDS:
-            self._words = {}
-        if len(new) + len(self._stems) > REMEMBERED_WORDS:
-            self._stems = {}
-        # Letters and the marks after them are encoded apart, so "word," costs nothing once "word" is known.
-        parts = {}
-        for word in new:
-            stem = word.rstrip(".,!?;:")
-            if stem.isalpha() and len(stem) < len(word):
-                parts[word] = (stem.lower() if stem.isascii() else stem, word[len(stem) :])
-            else:
-                parts[word] = (word.lower() if word.isascii() and word.isalpha() else word, "")
-        stems = [stem for stem in {part for pair in parts.values() for part in pair} if stem not in self._stems]
-        for stem, found in zip(stems, self._tokenizer.encode_batch_fast(stems, add_special_tokens=False), strict=True):
-            self._stems[stem] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, (stem, marks) in parts.items():
-            self._words[word] = self._stems[stem] + self._stems[marks]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        split = [text.split() for text in texts]
-        found = [list(map(self._words.get, words)) for words in split]
-        gaps = [i for i, ids in enumerate(found) if None in ids]
-        self._learn({word for i in gaps for word, ids in zip(split[i], found[i], strict=True) if ids is None})
-        for i in gaps:
-            found[i] = [self._words[word] if ids is None else ids for word, ids in zip(split[i], found[i], strict=True)]
-        return [b"".join(ids) for ids in found]
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> LibraryEncoder:
+    return LibraryEncoder(path)
 
 
 class SumOfSquares:
@@ -108,9 +88,7 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _encoders:
-            _encoders[tokenizer] = WordEncoder(tokenizer)
-        encoder = _encoders[tokenizer]
+        encoder = _encoder(tokenizer)
         packer = SumOfSquares(capacity, TaskContext.get().partitionId() << 40)
         held, tokens = [], 0
         for part in slices(batches):
@@ -124,6 +102,7 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
             if tokens >= HELD_TOKENS:
                 yield placed(held, packer)
                 held, tokens = [], 0
+        encoder.forget()  # Spark keeps the process for other tasks
         if held:
             yield placed(held, packer)
 

@@ -7,7 +7,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -150,8 +150,7 @@ class TextEncoder:
         model = content["model"]
         if not model.get("end_of_word_suffix") or model.get("unk_token") or model.get("dropout") or content["decoder"]:
             raise ValueError(f"{path} holds no byte-pair model with marked word ends and plain decoding")
-        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.encoder = PrefixEncoder(model["vocab"], merges, model["end_of_word_suffix"])
+        self._model = model
         self._tokenizer = Tokenizer.from_file(path)
         self._special = {token["content"]: np.array([token["id"]], dtype="<u4").tobytes() for token in content["added_tokens"]}
         self._specials = re.compile(f"({'|'.join(map(re.escape, self._special)) or '(?!)'})")
@@ -163,13 +162,19 @@ class TextEncoder:
         self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
         self.forget()
 
+    @cached_property
+    def walker(self) -> PrefixEncoder:
+        """What encodes words not met before."""
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in self._model["merges"]]
+        return PrefixEncoder(self._model["vocab"], merges, self._model["end_of_word_suffix"])
+
     def forget(self) -> None:
         """Drop the remembered words."""
         self._pieces: dict[bytes, bytes] = {}
         self._words: dict[str, bytes] = dict(self._special)
 
     def _ids(self, words: Iterable[str]) -> dict[str, bytes]:
-        return {word: array("I", ids).tobytes() for word, ids in self.encoder.encode(words)}
+        return {word: array("I", ids).tobytes() for word, ids in self.walker.encode(words)}
 
     def _learn_pieces(self, new: set[bytes]) -> None:
         """Remember pieces of one-byte characters, in lower case."""
@@ -228,7 +233,7 @@ def _encode(path: str):
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
         finally:
-            encoder.forget()
+            encoder.forget()  # Spark keeps the process for other tasks
 
     return run
 
