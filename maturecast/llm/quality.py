@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from maturecast.llm.tables import free_name, small_side
 from maturecast.llm.words import SPACE, slices, split_words, text_bytes, windows
 
 #: Statistics that describe a document, each with the least standard deviation it is given.
@@ -41,7 +42,7 @@ def _dup_lines(text: str | None) -> int:
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
+    for part in slices(batches, limit=2_000_000):  # the counts below take many arrays as long as the text
         column = part.column("text")
         data, edges = text_bytes(column)
         words = split_words(column)
@@ -128,17 +129,17 @@ def minimum_covariance(rows: DataFrame, keys: list[str], share: float = 0.75, pr
         return [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys]
     middle = rows.groupBy(*keys).agg(*(F.percentile_approx(s, 0.5).alias(f"_{s}") for s in STATISTICS))
     off = F.greatest(*(F.abs(F.col(s) - F.col(f"_{s}")) / least for s, least in STATISTICS.items()))
-    measured = rows.alias("r").join(middle.alias("m"), on("r", "m")).select("r.*", off.alias("_off"))
+    measured = rows.alias("r").join(small_side(middle.checkpoint()).alias("m"), on("r", "m")).select("r.*", off.alias("_off"))
     volume = None
     while True:
         limits = measured.groupBy(*keys).agg(F.percentile_approx("_off", share).alias("_limit"))
-        nearest = measured.alias("r").join(limits.alias("l"), on("r", "l")).filter("_off <= _limit").select("r.*")
+        nearest = measured.alias("r").join(small_side(limits.checkpoint()).alias("l"), on("r", "l")).filter("_off <= _limit").select("r.*")
         fits = _estimate(nearest, keys).mapInPandas(_fit(keys, prior, weight), schema).checkpoint()
         now = fits.agg(F.sum("volume")).first()[0]
         if now is None or (volume is not None and now > volume - 1e-3):
             return fits
         volume = now
-        measured = rows.alias("r").join(fits.alias("f"), on("r", "f")).select("r.*", _distance().alias("_off"))
+        measured = rows.alias("r").join(small_side(fits).alias("f"), on("r", "f")).select("r.*", _distance().alias("_off"))
 
 
 def judge_quality(docs: DataFrame, cutoff: float = 40.0) -> DataFrame:
@@ -166,14 +167,18 @@ def judge_quality(docs: DataFrame, cutoff: float = 40.0) -> DataFrame:
     languages = minimum_covariance(sound, ["lang"]).toPandas()
     fits = minimum_covariance(sound, ["lang", "source"], prior=languages)
     same = F.col("r.lang").eqNullSafe(F.col("f.lang")) & F.col("r.source").eqNullSafe(F.col("f.source"))
-    judged = rows.alias("r").join(fits.alias("f"), same, "left").withColumn("distance", _distance())
+    judged = rows.alias("r").join(small_side(fits).alias("f"), same, "left").withColumn("distance", _distance())
     return judged.select("doc_id", "row_key", *_COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"))
 
 
 def keep_quality(docs: DataFrame, cutoff: float = 40.0) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all their columns."""
-    good = judge_quality(docs, cutoff).filter("kept").select("row_key").distinct()
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "lang", "source", "text")).join(good, "row_key", "left_semi").select(docs.columns)
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    Null texts go, as they have no words; equal rows stay or go together.
+    """
+    key = free_name(docs, "row_key")
+    good = judge_quality(docs, cutoff).filter("kept").select(F.col("row_key").alias(key)).distinct()
+    return docs.withColumn(key, F.xxhash64("doc_id", "lang", "source", "text")).join(good, key, "left_semi").select(docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

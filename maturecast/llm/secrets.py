@@ -13,6 +13,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from maturecast.llm.tables import free_name
 from maturecast.llm.words import slices
 
 #: Kinds of credentials in the order in which they are listed, their pattern, the group that holds the value and its least length.
@@ -248,8 +249,11 @@ def _blank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def redact_secrets(docs: DataFrame, sample: int = 1000) -> DataFrame:
-    """The documents with each found credential replaced by ``[REDACTED]``."""
-    return find_secrets(docs, sample).mapInArrow(_blank, docs.schema)
+    """The documents with each found credential replaced by ``[REDACTED]``; null texts stay null, and each row is redacted alike."""
+    held = free_name(docs, "spans")  # a column of that name keeps its values
+    own = {held: F.col("spans")} if "spans" in docs.columns else {}
+    found = find_secrets(docs.withColumns(own), sample).mapInArrow(_blank, docs.withColumns(own).drop("spans").schema)
+    return (found.withColumnRenamed(held, "spans") if own else found).select(docs.columns)
 
 
 def _joined(spans: Column) -> Column:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from maturecast.llm.tables import free_name
+
 #: Weights dealt to the sources in order, again and again.
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -87,10 +89,12 @@ def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents of ``mix``, each as often as the mix takes it, with the columns of ``docs``.
 
     A document that the mix takes in part is kept whole; there is one per source.
+    Null and empty texts have no words to take and go; equal rows come equally often.
     """
-    times = mix.filter("taken > 0").select("row_key", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_times")).distinct()
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "source", "text"))
-    return keyed.join(times, "row_key").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(docs.columns)
+    key, copy = free_name(docs, "row_key"), free_name(docs, "_copy")
+    times = mix.filter("taken > 0").select(F.col("row_key").alias(key), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_times")).distinct()
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "source", "text"))
+    return keyed.join(times, key).withColumn(copy, F.explode(F.array_repeat(F.lit(0), times["_times"]))).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
