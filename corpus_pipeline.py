@@ -16,6 +16,7 @@ from maturecast.llm.packing import pack_documents
 from maturecast.llm.quality import keep_quality
 from maturecast.llm.secrets import redact_secrets
 from maturecast.llm.source_mix import mix_sources, take_mix
+from maturecast.sources.storage import shared_root
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``source_dir``; tables go to a new folder under spark.checkpoint.dir."""
-    folder = f"{spark.sparkContext.getConf().get('spark.checkpoint.dir').rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     for place, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{place}-{name.replace(' ', '-')}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,50 @@ def in_blocks(rows: DataFrame, group: list[str], member: str, size: int) -> Data
     )
 
 
+def connect_groups(
+    rows: DataFrame, group: list[str], member: str, size: int, compare: Callable[[DataFrame], DataFrame], pivots: int = 8
+) -> DataFrame:
+    """Connected components over the links inside each group, without comparing all pairs of a large one.
+
+    ``compare`` takes rows with a further column ``unit`` and returns the links
+    (a, b) among the members of each unit. A group of up to ``size`` rows is one
+    unit. A larger one is cut into blocks, and some ``pivots`` of its members join
+    every block: what a pivot links, in whatever block, needs no comparison any
+    more. Only members outside the group's main component then meet all others;
+    these rows also have a column ``part``, and links inside one part are known.
+
+    Returns (node, component) for all members that are linked.
+    """
+    counts = rows.groupBy(*group).agg(F.count("*").alias("_rows")).filter("_rows > 1")
+    placed = (
+        rows.join(counts, group)
+        .withColumn("_blocks", F.ceil(F.col("_rows") / size).cast("int"))
+        .withColumn("_own", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
+        .withColumn("_pivot", F.pmod(F.xxhash64(F.lit(1), member), F.greatest(F.floor(F.col("_rows") / pivots), F.lit(1))) == 0)
+        .checkpoint()
+    )
+    kept = rows.columns
+    all_blocks = F.sequence(F.lit(0), F.col("_blocks") - 1)
+    nearby = F.when(F.col("_pivot") & (F.col("_blocks") > 1), all_blocks).otherwise(F.array("_own"))
+    links = compare(placed.select(*kept, F.explode(nearby).alias("_block")).select(*kept, F.array("_block").alias("unit")))
+    found = connected_components(links)
+
+    # Groups of several blocks: who is outside the component that most members share?
+    large = placed.filter("_blocks > 1").join(found.withColumnRenamed("node", member), member, "left")
+    large = large.withColumn("_part", F.coalesce("component", member)).drop("component", "_rows", "_pivot").checkpoint()
+    shares = large.groupBy(*group, "_part").agg(F.count("*").alias("_rows"))
+    main = shares.groupBy(*group).agg(F.max_by("_part", F.struct("_rows", "_part")).alias("_main"), F.sum("_rows").alias("_all"), F.max("_rows").alias("_most"))
+    open_ = main.filter("_all > _most").withColumn("_lots", F.ceil((F.col("_all") - F.col("_most")) / size).cast("int")).drop("_all", "_most").checkpoint()
+    if open_.isEmpty():
+        return found
+    lots = F.sequence(F.lit(0), F.col("_lots") - 1)
+    lot = F.pmod(F.xxhash64(F.lit(2), member), F.col("_lots")).cast("int")
+    at_home = F.transform(lots, lambda other: F.array(F.col("_own"), other))
+    outside = F.when(F.col("_part") != F.col("_main"), F.transform(all_blocks, lambda block: F.array(block, lot))).otherwise(F.array().cast("array<array<int>>"))
+    links = compare(large.join(open_, group).select(*kept, F.col("_part").alias("part"), F.explode(F.array_union(at_home, outside)).alias("unit")))
+    return connected_components(found.toDF("a", "b").union(links.select("a", "b")))
+
+
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The runs of rows with equal ``key`` in a partition sorted by it, one after another."""
     held: list[pa.RecordBatch] = []

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from maturecast.llm.graphs import connected_components, groups, in_blocks, least_reachable
+from maturecast.llm.graphs import connect_groups, groups, least_reachable
+from maturecast.llm.tables import free_name, small_side
 from maturecast.llm.words import mix, shingle_sets, slices
 
 #: Upper set sizes of the classes whose members share one number of hash ranges.
@@ -98,21 +99,38 @@ def _index(width: int, percent: int):
     return run
 
 
+def _possible(unit: pa.Table, percent: int) -> np.ndarray:
+    """Which pairs of a unit's sets their bitmaps and sizes allow to be linked."""
+    sizes = unit.column("n_shingles").to_numpy()
+    sketches = [np.frombuffer(s, dtype=np.uint8) for s in unit.column("sketch").to_pylist()]
+    width = min(map(len, sketches))
+    folded = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
+    both = np.zeros((len(sizes), len(sizes)), dtype=np.int64)
+    for start in range(0, width, 1024):
+        held = np.unpackbits(folded[:, start : start + 1024], axis=1).astype(np.float32)
+        both += np.rint(held @ held.T).astype(np.int64)
+    own = both.diagonal()
+    apart = np.maximum(own[:, None] + own[None, :] - 2 * both, abs(sizes[:, None] - sizes[None, :]))
+    return (100 + percent) * apart <= (100 - percent) * (sizes[:, None] + sizes[None, :])
+
+
 def _screen(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in groups(batches, "unit_id"):
-            ids, sizes = unit.column("set_id").to_numpy(), unit.column("n_shingles").to_numpy()
-            sketches = [np.frombuffer(s, dtype=np.uint8) for s in unit.column("sketch").to_pylist()]
-            width = min(map(len, sketches))
-            folded = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
-            both = np.zeros((len(ids), len(ids)), dtype=np.int64)
-            for start in range(0, width, 1024):
-                held = np.unpackbits(folded[:, start : start + 1024], axis=1).astype(np.float32)
-                both += np.rint(held @ held.T).astype(np.int64)
-            own = both.diagonal()
-            apart = np.maximum(own[:, None] + own[None, :] - 2 * both, abs(sizes[:, None] - sizes[None, :]))
-            possible = (100 + percent) * apart <= (100 - percent) * (sizes[:, None] + sizes[None, :])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least_reachable(possible, ids))], ["a", "b"])
+            ids = unit.column("set_id").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least_reachable(_possible(unit, percent), ids))], ["a", "b"])
+
+    return run
+
+
+def _open(percent: int):
+    """The sets of each unit that may be linked with a set of another part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in groups(batches, "unit_id"):
+            part = unit.column("part").to_numpy()
+            near = (_possible(unit, percent) & (part[:, None] != part[None, :])).any(axis=1)
+            yield from unit.select(["unit_id", "set_id", "row_key"]).filter(pa.array(near)).to_batches()
 
     return run
 
@@ -161,7 +179,9 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90, block:
     * Sets joined by the links that are left form families. A family's members are compared
       together: shingles that all of them hold are counted once, and each
       pair's overlap is that answer plus the few shingles in which members vary.
-    * A large list or family is compared in pairs of blocks of ``block`` sets.
+    * A large list or family is cut into blocks of ``block`` sets. A few of its
+      sets are compared with all others; what they link is one group, and only
+      the sets outside it are compared further.
 
     ``docs`` needs doc_id and text. Returns, per row, doc_id, n_shingles (size
     of the set) and component_id (smallest doc_id reachable over links, itself
@@ -184,24 +204,33 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90, block:
         .filter("low <> high").select(F.xxhash64("low", "high", "total").alias("list_id"), "set_id").distinct().checkpoint()
     )
     sketches = sets.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
-    met = connected_components(
-        in_blocks(lists, ["list_id"], "set_id", block).join(sketches, "set_id")
-        .select(F.xxhash64("list_id", "unit").alias("unit_id"), "set_id", "n_shingles", "sketch")
-        .repartition("unit_id").sortWithinPartitions("unit_id")
-        .mapInArrow(_screen(percent), "a long, b long")
-    )
 
+    def screened(units: DataFrame) -> DataFrame:
+        return (
+            units.join(sketches, "set_id").select(F.xxhash64("list_id", "unit").alias("unit_id"), "set_id", "n_shingles", "sketch")
+            .repartition("unit_id").sortWithinPartitions("unit_id").mapInArrow(_screen(percent), "a long, b long")
+        )
+
+    def compared(units: DataFrame) -> DataFrame:
+        units = units.withColumn("unit_id", F.xxhash64("family", "unit"))
+        if "part" in units.columns:  # few sets are still open, and only their texts are needed
+            units = (
+                units.join(sketches, "set_id").select("unit_id", "set_id", "row_key", "part", "n_shingles", "sketch")
+                .repartition("unit_id").sortWithinPartitions("unit_id").mapInArrow(_open(percent), "unit_id long, set_id long, row_key long")
+            )
+        # Where few texts are wanted, 24 bytes for each go to the texts, and those of all documents stay where they are.
+        texts = docs.join(small_side(units.select("row_key", "unit_id", "set_id").checkpoint(), 100_000), "row_key")
+        return (
+            texts.select("unit_id", "set_id", "text").repartition("unit_id").dropDuplicates(["unit_id", "set_id"])  # rows that repeat
+            .sortWithinPartitions("unit_id").mapInArrow(_compare(width, percent), "a long, b long")
+        )
+
+    met = connect_groups(lists, ["list_id"], "set_id", block, screened)
     one_each = (
         sets.join(met.withColumnRenamed("node", "set_id"), "set_id")
         .groupBy("set_id", "component").agg(F.min("row_key").alias("row_key"))
     )
-    units = in_blocks(one_each, ["component"], "set_id", block)
-    texts = docs.join(units, "row_key").withColumn("unit_id", F.xxhash64("component", "unit"))
-    links = (
-        texts.select("unit_id", "set_id", "text").repartition("unit_id").sortWithinPartitions("unit_id")
-        .mapInArrow(_compare(width, percent), "a long, b long")
-    )
-    linked = connected_components(links)
+    linked = connect_groups(one_each.withColumnRenamed("component", "family"), ["family"], "set_id", block, compared)
 
     named = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "group_id", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
@@ -218,8 +247,9 @@ def drop_near_copies(docs: DataFrame, width: int = 3, percent: int = 90) -> Data
         F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key")
     )
     kept = grouped.select("row_key").union(found.filter("group_id is null").select("row_key").distinct())
-    rows = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), "text")).join(kept, "row_key")
-    return rows.dropDuplicates(["row_key"]).select(docs.columns)
+    key = free_name(docs, "row_key")
+    rows = docs.withColumn(key, F.xxhash64(F.col("doc_id").cast("long"), "text")).join(kept.toDF(key), key)
+    return rows.dropDuplicates([key]).select(docs.columns)
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
