@@ -14,6 +14,8 @@ from maturecast.llm.words import mix, shingle_sets, slices
 
 #: Upper set sizes of the classes whose members share one number of hash ranges.
 _CLASSES = np.unique((9 * 1.5 ** np.arange(60)).astype(np.int64))
+#: Counters of how often shingles occur; shingles with equal last bits share one. They are summed in pieces.
+_COUNTERS, _PIECE = 1 << 18, 1 << 10
 
 
 def _set_ids(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -22,16 +24,18 @@ def _set_ids(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(totals[offsets[1:]] - totals[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def _ranges(hashes: np.ndarray, offsets: np.ndarray, level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _ranges(hashes: np.ndarray, offsets: np.ndarray, level: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names of the contents of each set's hash ranges, and the set each belongs to.
 
-    Two linked sets of a class differ in at most ``apart`` shingles, so of more
-    ranges than that, one at least has the same content in both. A few ranges
-    are spare: a set names its empty ranges only if it has more of those.
+    Two linked sets of a class differ in at most ``apart`` shingles, so of
+    ``apart + 1 + spare`` ranges, more than ``spare`` have the same content in both. Each
+    set leaves out its ``spare`` most common ranges, those whose rarest shingle is
+    frequent, and empty ones first of all. The order depends on nothing but
+    content and place, so the least common range that two linked sets share is named by both.
     """
     sizes = np.diff(offsets)
     apart = 2 * _CLASSES[level] * (100 - percent) // (100 + percent)
-    spare = 1 + apart // 50
+    spare = 1 + apart // 2
     ranges = np.where(apart > 0, apart + 1 + spare, 0)
     base = np.concatenate([[0], np.cumsum(ranges)])
     owners = np.repeat(np.arange(len(sizes)), sizes)
@@ -39,14 +43,17 @@ def _ranges(hashes: np.ndarray, offsets: np.ndarray, level: np.ndarray, percent:
     owners, hashes = owners[used], hashes[used]
     slots = base[owners] + ((hashes >> np.uint64(32)) * ranges[owners].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
     content = np.zeros(base[-1], dtype=np.uint64)
+    rarest = np.full(base[-1], 256)
     if len(slots):
         first = np.flatnonzero(np.diff(slots, prepend=-1))
         content[slots[first]] = np.add.reduceat(mix(hashes), first)
+        rarest[slots[first]] = np.minimum.reduceat(common[(hashes & np.uint64(_COUNTERS - 1)).astype(np.int64)], first)
     of = np.repeat(np.arange(len(sizes)), ranges)
-    empty = content == 0
-    named = ~empty | (np.bincount(of[empty], minlength=len(sizes)) > spare)[of]
-    place = (np.arange(base[-1]) - base[of]).astype(np.uint64) + (level[of].astype(np.uint64) << np.uint64(32))
-    return mix(content + mix(place + np.uint64(1)))[named].view(np.int64), of[named]
+    place = np.arange(base[-1]) - base[of]
+    order = np.argsort(of * 257 + 256 - rarest, kind="stable")  # by set, then most common first, then place
+    named = order[place >= spare[of]]
+    places = (place + (level[of] << 32) + 1).astype(np.uint64)
+    return mix(content[named] + mix(places[named])).view(np.int64), of[named]
 
 
 def _sketches(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -65,21 +72,46 @@ def _sketches(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _describe(width: int):
+    """One row per document, and at the end of a task its counters, in rows that have nothing but ``piece`` and ``counts``."""
+    schema = pa.schema({"doc_id": pa.int64(), "row_key": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "sketch": pa.binary(), "piece": pa.int32(), "counts": pa.binary()})
+
+    def rows(**columns: pa.Array) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, dtype=np.int64)
         for part in slices(batches):
             hashes, offsets = shingle_sets(part.column("text"), width)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id"), part.column("row_key"), pa.array(np.diff(offsets)),
-                    pa.array(_set_ids(hashes, offsets)), _sketches(hashes, offsets),
-                ],
-                ["doc_id", "row_key", "n_shingles", "set_id", "sketch"],
+            counts += np.bincount((hashes & np.uint64(_COUNTERS - 1)).astype(np.int64), minlength=_COUNTERS)
+            yield rows(
+                doc_id=part.column("doc_id"), row_key=part.column("row_key"), n_shingles=pa.array(np.diff(offsets)),
+                set_id=pa.array(_set_ids(hashes, offsets)), sketch=_sketches(hashes, offsets),
             )
+        if counts.any():
+            pieces = counts.reshape(-1, _PIECE)
+            yield rows(piece=pa.array(np.arange(len(pieces), dtype=np.int32)), counts=pa.array([p.tobytes() for p in pieces], pa.binary()))
 
     return run
 
 
-def _index(width: int, percent: int):
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+            totals[piece] = totals.get(piece, 0) + np.frombuffer(counts, dtype=np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["piece", "counts"])
+
+
+def _commonness(counts: DataFrame) -> np.ndarray:
+    """How common the shingles of each counter are, from 0 to 255, eight steps for each doubling; 2 MB reach the driver at any size."""
+    totals = np.zeros((_COUNTERS // _PIECE, _PIECE), dtype=np.int64)
+    for row in counts.repartition("piece").mapInArrow(_add_counts, "piece int, counts binary").collect():
+        totals[row.piece] = np.frombuffer(row.counts, dtype=np.int64)
+    return np.minimum(8 * np.log2(1 + totals.ravel()), 255).astype(np.uint8)
+
+
+def _index(width: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, offsets = shingle_sets(part.column("text"), width)
@@ -93,7 +125,7 @@ def _index(width: int, percent: int):
                 chosen = np.flatnonzero(kept)
                 inside = np.repeat(kept, sizes)
                 ends = np.concatenate([[0], np.cumsum(sizes[chosen])])
-                keys, of = _ranges(hashes[inside], ends, at[chosen], percent)
+                keys, of = _ranges(hashes[inside], ends, at[chosen], percent, common)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids[chosen][of])], ["content", "set_id"])
 
     return run
@@ -171,7 +203,8 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90, block:
       The shingles, ordered by hash, are cut into blocks by position in that
       order, more than two linked sets can differ in. Sets are listed under the
       content of each block, so all sets that differ in a block are skipped at
-      once, and linked sets share a list at least once.
+      once, and linked sets share a list at least once. Blocks made of frequent
+      shingles only, as of a passage that many documents quote, are left out as far as others remain.
     * Within a list, small bitmaps of the sets give the least number of shingles
       in which two sets differ. Pairs with too many, such as texts that only share a
       passage, are not linked; the bound never parts a linked pair. Lists
@@ -193,8 +226,12 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90, block:
     if not 67 <= percent <= 100:
         raise ValueError("percent must lie between 67 and 100: linked sets must be in neighbouring size classes")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    sets = docs.mapInArrow(_describe(width), "doc_id long, row_key long, n_shingles long, set_id long, sketch binary").checkpoint()
-    lists = docs.mapInArrow(_index(width, percent), "content long, set_id long")
+    described = docs.mapInArrow(
+        _describe(width), "doc_id long, row_key long, n_shingles long, set_id long, sketch binary, piece int, counts binary"
+    ).checkpoint()
+    sets = described.filter("piece is null").drop("piece", "counts")
+    common = _commonness(described.filter("piece is not null").select("piece", "counts"))
+    lists = docs.mapInArrow(_index(width, percent, common), "content long, set_id long")
     members = Window.partitionBy("content")
     lists = (
         lists.select(
