@@ -256,6 +256,10 @@ def redact_secrets(docs: DataFrame, sample: int = 1000) -> DataFrame:
     return (found.withColumnRenamed(held, "spans") if own else found).select(docs.columns)
 
 
+def _count(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")  # a second parameter would be the position
+
+
 def _joined(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
@@ -265,5 +269,5 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials of each document: how many of each known kind, a digest of those, and all spans."""
     found = find_secrets(spark.read.parquet(f"{source_dir}/documents.parquet"), keep=["doc_id"])
     known = F.filter("spans", lambda s: s["kind"] < len(PATTERNS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(PATTERNS)]
+    counts = [_count(F.col("spans"), kind).alias(f"n_{name}") for kind, name in enumerate(PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(_joined(known), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))

@@ -57,6 +57,24 @@ def repeated_passages(docs, length=35):
     return sorted(out, key=str)
 
 
+SECRETS = {
+    "assign": (re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)"""), 2, 6),
+    "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20),
+    "hex": (re.compile("[0-9a-f]+"), 0, 24),
+}
+
+
+def known_secrets(text):
+    """Matches of each kind, and the digest of all in order of place and kind."""
+    found = [
+        (m.start(), place, m.end(), kind)
+        for place, (kind, (pattern, group, least)) in enumerate(SECRETS.items())
+        for m in pattern.finditer(text or "") if len(m[group]) >= least
+    ]
+    joined = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+    return (*(sum(f[3] == kind for f in found) for kind in SECRETS), hashlib.sha256(joined.encode()).hexdigest())
+
+
 def base_counts(text):
     """Words, characters in words, symbols, repeated lines, words in repeated runs of eight."""
     text = text or ""

@@ -123,6 +123,19 @@ def test_keys_without_a_keyword_are_found_in_a_small_table(spark):
     assert found == {i: [(4, 44)] if i < len(keys) else [] for i in range(len(keys) + len(harmless))}
 
 
+def test_credentials_are_counted_by_kind_wherever_they_stand(spark, scratch_dir):
+    """Made-up credentials: kinds in any order, several of one kind, values that are too short, code points beyond 16 bits."""
+    access, digest = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
+    texts = [
+        f"\U0001f600 {digest} then {access} then token: abcdef1", "password=abcdef Secret = 'ghijkl' API_KEY:mnopqr", f"{access} {access}",
+        f"token={digest}", f"password=short AKIA123 {digest[:23]}", "nothing", "", None,
+    ]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = secrets.secret_spans(spark, scratch_dir).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256").collect()
+    assert sorted(map(tuple, found)) == [(i, *brute.known_secrets(text)) for i, text in enumerate(texts)]
+    assert [tuple(r)[1:4] for r in sorted(found)][:5] == [(1, 1, 1), (3, 0, 0), (0, 2, 0), (1, 0, 1), (0, 0, 0)]
+
+
 def test_repeated_passages(docs):
     found = repeated_passages.without_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256))
     assert sorted(map(tuple, found.collect()), key=str) == brute.repeated_passages(pairs(docs))
