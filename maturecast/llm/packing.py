@@ -105,6 +105,8 @@ def _pack(tokenizer: str, capacity: int, end_id: int):
         encoder.forget()  # Spark keeps the process for other tasks
         if held:
             yield placed(held, packer)
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
     return run
 

@@ -13,7 +13,6 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from maturecast.llm.tables import free_name
 from maturecast.llm.words import slices
 
 #: Kinds of credentials in the order in which they are listed, their pattern, the group that holds the value and its least length.
@@ -200,16 +199,19 @@ def learn_formats(docs: DataFrame, sample: int = 1000) -> Formats:
     return Formats(model, rest, max(0.5, ahead[len(ahead) // 100]))
 
 
+def _secrets(text: str | None, formats: Formats) -> list[Found]:
+    """All credentials of a text by start and kind: known patterns, and other strings of a credential's format outside them."""
+    known = known_secrets(text or "")
+    known += [c for c in candidates(text or "") if not any(c.start < k.end and k.start < c.end for k in known) and formats.match(c.value)]
+    return sorted(known)
+
+
 def _scan(formats: Formats, kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            spans = []
-            for text in part.column("text").to_pylist():
-                known = known_secrets(text or "")
-                known += [
-                    c for c in candidates(text or "") if not any(c.start < k.end and k.start < c.end for k in known) and formats.match(c.value)
-                ]
-                spans.append([{"start": f.start, "kind": f.kind, "end": f.end} for f in sorted(known)])
+            spans = [
+                [{"start": f.start, "kind": f.kind, "end": f.end} for f in _secrets(text, formats)] for text in part.column("text").to_pylist()
+            ]
             kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), pa.array(spans, kind)], [*kept, "spans"])
 
@@ -234,26 +236,32 @@ def find_secrets(docs: DataFrame, sample: int = 1000, keep: list[str] | None = N
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(_scan(formats, keep), f"{schema}, spans {_SPANS}")
 
 
-def _blank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            at, parts = 0, []
-            for span in spans if text else []:
-                if span["start"] >= at:
-                    parts += [text[at : span["start"]], "[REDACTED]"]
-                at = max(at, span["end"])
-            texts.append(text if text is None else "".join([*parts, text[at:]]))
-        names = [c for c in batch.schema.names if c != "spans"]
-        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names], names)
+def _blank(text: str, found: list[Found]) -> str:
+    at, parts = 0, []
+    for span in found:
+        if span.start >= at:
+            parts += [text[at : span.start], "[REDACTED]"]
+        at = max(at, span.end)
+    return "".join([*parts, text[at:]])
+
+
+def _redact(formats: Formats):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            texts = pa.array([text and _blank(text, _secrets(text, formats)) for text in part.column("text").to_pylist()], pa.string())
+            names = part.schema.names
+            yield pa.RecordBatch.from_arrays([texts if name == "text" else part.column(name) for name in names], names)
+
+    return run
 
 
 def redact_secrets(docs: DataFrame, sample: int = 1000) -> DataFrame:
-    """The documents with each found credential replaced by ``[REDACTED]``; null texts stay null, and each row is redacted alike."""
-    held = free_name(docs, "spans")  # a column of that name keeps its values
-    own = {held: F.col("spans")} if "spans" in docs.columns else {}
-    found = find_secrets(docs.withColumns(own), sample).mapInArrow(_blank, docs.withColumns(own).drop("spans").schema)
-    return (found.withColumnRenamed(held, "spans") if own else found).select(docs.columns)
+    """The documents with each credential that ``find_secrets`` finds replaced by ``[REDACTED]``.
+
+    Null texts stay null, and each row is redacted alike. Texts are searched and
+    rewritten in one pass, so a task needs one Python process, not two.
+    """
+    return docs.mapInArrow(_redact(learn_formats(docs, sample)), docs.schema)
 
 
 def _count(spans: Column, kind: int) -> Column:

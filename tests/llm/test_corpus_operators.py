@@ -136,6 +136,19 @@ def test_credentials_are_counted_by_kind_wherever_they_stand(spark, scratch_dir)
     assert [tuple(r)[1:4] for r in sorted(found)][:5] == [(1, 1, 1), (3, 0, 0), (0, 2, 0), (1, 0, 1), (0, 0, 0)]
 
 
+def test_redaction_blanks_what_is_found_in_one_pass(spark, capsys):
+    """Made-up credentials, some inside others; a second pass would keep a second Python process for each running task."""
+    key = "Zq3Rk9Lm2Xw7Tb5Vn8Hc4Yd6Gf1Js0PaEuQoWi3B"
+    texts = [f"a token='{'0123456789abcdef' * 2}' b", f"key {key} and password: abcdef, end", "AKIA" + "Q7" * 8, "plain", "", None]
+    docs = spark.createDataFrame([(i, text, [i]) for i, text in enumerate(texts)], "doc_id long, text string, spans array<int>")
+    redacted = secrets.redact_secrets(docs)
+    assert sorted(map(tuple, redacted.collect())) == list(zip(
+        range(6), ["a [REDACTED]' b", "key [REDACTED] and [REDACTED], end", "[REDACTED]", "plain", "", None], [[i] for i in range(6)],
+    ))
+    redacted.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_repeated_passages(docs):
     found = repeated_passages.without_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256))
     assert sorted(map(tuple, found.collect()), key=str) == brute.repeated_passages(pairs(docs))
