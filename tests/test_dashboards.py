@@ -101,6 +101,27 @@ def test_grains_without_a_partner(spark, realized):
     assert _rows(monitoring.early_only_grains(early, realized)) == [(DAY, 8, "s", "x", None, 3.0), (NEXT, 9, "s", "x", "v", 4.0)]
 
 
+def test_latest_snapshot_of_each_grain(spark):
+    def row(hour, installs, spend, promotion=7, version="v", name="n", seen=DAY):
+        return (DAY, seen, hour, promotion, "s", None, version, name, installs, spend)
+
+    rows = [
+        row("9", 1, 1.0), row("21", 5, 2.0), row("21", 5, 2.0), row("21", 5, 2.0, name=None), row("021", 7, 4.0),
+        row("24", 9, 9.0), row("x", 9, 9.0), row(None, 9, 9.0), row("23", 9, 9.0, seen=NEXT),
+        row("3", 2, 8.0, promotion=None, version=None), row("3", None, 1.0, promotion=None, version=None), row("2", 6, 6.0, promotion=None, version=None),
+        row("0", None, None, promotion=8), row("22", 4, None, promotion=9), row("4", 4, 4.0, promotion=9),
+    ]
+    snapshots = spark.createDataFrame(rows, "dt date, date_pst_now date, hour_pst_now string, promotion_id long, model_strategy string, adexchange string, "
+                                            "model_version string, promotion_name string, installs long, money_collected double")
+    expected = sorted([
+        (DAY, 7, "s", None, "v", 21, 17, 8.0), (DAY, None, "s", None, None, 3, 2, 9.0), (DAY, 8, "s", None, "v", 0, None, None), (DAY, 9, "s", None, "v", 22, 4, None),
+    ], key=str)
+    for parts in (1, 5):
+        assert _rows(monitoring.latest_snapshot_per_grain(snapshots.repartition(parts)).select(
+            "dt", "promotion_id", "model_strategy", "adexchange", "model_version", "last_hour", "installs", "spend")) == expected
+    assert monitoring.latest_snapshot_per_grain(snapshots.limit(0)).count() == 0
+
+
 def test_promotion_dimension_follows_owners_and_accounts(spark):
     def table(rows, ddl):
         return spark.createDataFrame(rows, ddl)

@@ -99,3 +99,10 @@ def test_each_fact_table_is_read_once_per_performance_table(spark, sf0001):
 def test_report_tables_do_not_rescan_the_facts(spark, sf0001):
     plan = _plan(jobs.comparison_series(spark, sf0001))
     assert "daily_uber_aggr" not in plan and "dsp_hourly_impression_enhanced_v2" not in plan
+
+
+def test_latest_snapshots_drop_superseded_hours_before_their_one_shuffle(spark, sf0001):
+    plan = _plan(jobs.latest_snapshot_per_grain(spark, sf0001))
+    assert plan.count("Exchange ") == 1
+    before_shuffle = plan.partition("Exchange ")[2]
+    assert "WindowGroupLimit" in before_shuffle
