@@ -101,6 +101,15 @@ def test_grains_without_a_partner(spark, realized):
     assert _rows(monitoring.early_only_grains(early, realized)) == [(DAY, 8, "s", "x", None, 3.0), (NEXT, 9, "s", "x", "v", 4.0)]
 
 
+def test_duplicate_rows_are_exact_repeats(spark):
+    nan = float("nan")
+    rows = [("a", None, 1.0), ("a", None, 1.0), (None, "a", 1.0), ("A", None, 1.0), ("a ", None, 1.0), ("", None, 1.0), ("ab", "c", None), ("a", "bc", None),
+            (None, None, None), (None, None, None), (None, None, None), (None, None, 0.0), (None, None, -0.0), ("n", "n", nan), ("n", "n", nan)]
+    table = spark.createDataFrame(rows, "x string, y string, z double")
+    report = monitoring.duplicate_rows_report({"some": table.repartition(4), "none": table.limit(0)})
+    assert _rows(report.select("table_name", "rows", "distinct_rows", "repeats")) == [("none", 0, 0, 0), ("some", 15, 10, 5)]
+
+
 def test_latest_snapshot_of_each_grain(spark):
     def row(hour, installs, spend, promotion=7, version="v", name="n", seen=DAY):
         return (DAY, seen, hour, promotion, "s", None, version, name, installs, spend)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from maturecast import jobs
 from maturecast.config import ForecastConfig
-from maturecast.plans import series
+from maturecast.plans import monitoring, series
 from maturecast.plans.report import DailyReport
 from maturecast.sources.tables import SourceTables
 
@@ -106,3 +106,9 @@ def test_latest_snapshots_drop_superseded_hours_before_their_one_shuffle(spark,
     assert plan.count("Exchange ") == 1
     before_shuffle = plan.partition("Exchange ")[2]
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_duplicate_rows_report_shuffles_no_source_columns(spark):
+    table = spark.createDataFrame([("a", 1)], "wide_text string, amount long")
+    shuffles = [line for line in _plan(monitoring.duplicate_rows_report({"t": table})).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any(column in line for line in shuffles for column in table.columns)
