@@ -65,7 +65,11 @@ class _Phrased:
 
 
 def _sketch(bits: int, enough: int, lengths: tuple[int, ...], frequent: Broadcast):
-    """Count the runs of some lengths by hash, up to ``enough``."""
+    """Count the runs of some lengths by hash, up to ``enough``.
+
+    Every task sends counters for the whole input's runs, few of them other than
+    zero and most of those one, so they are compressed more tightly than a shuffle does.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, dtype=np.min_scalar_type(2 * enough))
@@ -79,7 +83,8 @@ def _sketch(bits: int, enough: int, lengths: tuple[int, ...], frequent: Broadcas
         for chunk in range(0, len(counts), _CHUNK):
             held = counts[chunk : chunk + _CHUNK]
             if held.any():
-                yield pa.RecordBatch.from_arrays([pa.array([chunk // _CHUNK]), pa.array([held.tobytes()], pa.binary())], ["chunk", "counts"])
+                packed = pa.compress(held, codec="zstd", asbytes=True)
+                yield pa.RecordBatch.from_arrays([pa.array([chunk // _CHUNK]), pa.array([packed], pa.binary())], ["chunk", "counts"])
 
     return run
 
@@ -89,9 +94,10 @@ def _frequent(enough: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
+        kind = np.dtype(np.min_scalar_type(2 * enough))
         for batch in batches:
             for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                found = np.frombuffer(counts, dtype=np.min_scalar_type(2 * enough))
+                found = np.frombuffer(pa.decompress(counts, _CHUNK * kind.itemsize, codec="zstd"), dtype=kind)
                 totals[chunk] = np.minimum(totals[chunk] + found, enough) if chunk in totals else found
         flags = [np.packbits(found >= enough, bitorder="little").tobytes() for found in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(flags, pa.binary())], ["chunk", "flags"])

@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from maturecast.llm.collocations import find_collocations
+from maturecast.llm.collocations import _sketch, find_collocations
 
 SCHEMA = "text string, lang string, n long"
 
@@ -60,3 +61,9 @@ def test_sample_documents(spark, sf0001):
 def test_tables_without_words(spark):
     for rows in ([], [(None, None, 1), (" ", "en", 1)]):
         assert find_collocations(spark.createDataFrame(rows, SCHEMA)).count() == 0
+
+
+def test_counters_of_few_words_take_little_room(spark):
+    texts = pa.RecordBatch.from_pydict({"text": ["a few words, and a few more"], "lang_key": [1]})
+    sent = list(_sketch(20, 100, (1, 2), spark.sparkContext.broadcast({}))(iter([texts])))
+    assert sent and all(len(counts) < 100 for batch in sent for counts in batch.column("counts").to_pylist())
