@@ -17,6 +17,8 @@ from maturecast.llm.words import mix, slices, split_words, text_bytes
 LONGEST = 5
 #: Counters that one row of a sketch holds.
 _CHUNK = 1 << 15
+#: Lengths whose runs one pass over the texts counts. Most of a pass is spent on finding the words, and few runs are left from four words on.
+_COUNTED_TOGETHER = ((1, 2), (3,), (4, 5))
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: What parts words, what parts phrases, and A to Z in lower case, by byte.
 _GAPS, _BREAKS, _LOWER = np.zeros(256, bool), np.zeros(256, bool), np.arange(256, dtype=np.uint8)
@@ -139,7 +141,7 @@ def count_phrases(docs: DataFrame, enough: int = 100) -> DataFrame:
     are the windows' beginnings. No phrase can be more frequent than a part of
     it. So the windows are first padded from the word on with which they can't reach
     ``enough``, and few different ones are left to shuffle. Which can is known from
-    sketches, counters by hash, gathered for one length after the other. A
+    sketches, counters by hash, gathered from the short lengths to the long ones. A
     sketch never undercounts, and the counts themselves are exact. It has a counter per
     hundred bytes of text and 2^27 at most, 16 MB once it is broadcast; with more
     text it spares less of the shuffle.
@@ -151,7 +153,7 @@ def count_phrases(docs: DataFrame, enough: int = 100) -> DataFrame:
     bits = min(max(math.ceil(math.log2(size / 100 + 1)), 16), 27)
     share = docs.sparkSession.sparkContext.broadcast
     frequent: dict[int, bytes] = {}
-    for lengths in ((1, 2), *((k,) for k in range(3, LONGEST + 1))):
+    for lengths in _COUNTED_TOGETHER:
         counters = docs.mapInArrow(_sketch(bits, enough, lengths, share(frequent)), "chunk long, counts binary").repartition("chunk")
         flags = bytearray((1 << bits) // 8)
         for row in counters.mapInArrow(_frequent(enough), "chunk long, flags binary").collect():

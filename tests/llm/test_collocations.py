@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from maturecast.llm import collocations
 from maturecast.llm.collocations import _sketch, find_collocations
 
 SCHEMA = "text string, lang string, n long"
@@ -67,3 +68,10 @@ def test_counters_of_few_words_take_little_room(spark):
     texts = pa.RecordBatch.from_pydict({"text": ["a few words, and a few more"], "lang_key": [1]})
     sent = list(_sketch(20, 100, (1, 2), spark.sparkContext.broadcast({}))(iter([texts])))
     assert sent and all(len(counts) < 100 for batch in sent for counts in batch.column("counts").to_pylist())
+
+
+def test_long_phrases_share_a_pass_over_the_texts(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(collocations, "_sketch", lambda bits, enough, lengths, frequent: passes.append(lengths) or _sketch(bits, enough, lengths, frequent))
+    find_collocations(spark.createDataFrame(made_up_rows()[:50], SCHEMA), 2)
+    assert passes == [(1, 2), (3,), (4, 5)]
